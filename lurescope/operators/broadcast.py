@@ -1,0 +1,21 @@
+"""Broadcast hints behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (in rows) that is shipped whole to every task.  The
+# public suffix list has about 10,000 rules; threat feeds stay well below this.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows.  Larger tables are left to
+    the planner, which shuffles both sides (or broadcasts at run time when
+    adaptive execution measures a small side).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
