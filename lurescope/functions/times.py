@@ -34,7 +34,10 @@ def utc_wall_clock(ms: Column) -> Column:
 def local_time_text(ms: Column, tz: str = RECORD_TIME_ZONE) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` wall-clock text in ``tz``, milliseconds truncated."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ms))
-    return F.date_format(local, RECORD_TIME_FORMAT)
+    # The string form of a TIMESTAMP_NTZ starts with yyyy-MM-dd HH:mm:ss and
+    # never passes through the session time zone (date_format would, and
+    # would shift wall-clock times that fall in a daylight-saving gap there).
+    return F.substring(local.cast("string"), 1, len(RECORD_TIME_FORMAT))
 
 
 def utc_timestamp(ms: Column) -> Column:

@@ -48,7 +48,7 @@ def redirect_walks(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> D
     while m < cap:
         nxt = level.select(F.col("url").alias("_u"), F.col("steps").alias("_s"), F.col("end").alias("_e"))
         grow = (F.col("end") == "open") & (F.size("steps") < cap)
-        joined = level.join(nxt, grow & (F.element_at("steps", -1) == F.col("_u")), "left")
+        joined = level.join(nxt, grow & (F.try_element_at("steps", F.lit(-1)) == F.col("_u")), "left")
         level = joined.select(
             "url",
             F.when(F.col("_u").isNotNull(), F.slice(F.concat("steps", "_s"), 1, cap)).otherwise(F.col("steps")).alias(
