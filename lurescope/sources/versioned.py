@@ -1,0 +1,105 @@
+"""Upsert tables on plain Parquet, kept as one folder per load.
+
+Each load (a batch job or one stream micro-batch) writes only its own rows to
+``<root>/batches/<batch id>``, so a write costs the size of the batch, not of
+the table, and rewriting a batch after a failure replaces the same folder.
+Readers take the newest version of each key across all loads (merge on read).
+Where a catalog with MERGE support is available, the same upsert maps to
+``DataFrame.mergeInto``.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..operators.formatted import latest_versions
+from ..schemas import FLATTENED_COLUMNS, FORMATTED, FORMATTED_COLUMNS, FORMATTED_KEYS
+
+STORED_FORMATTED = T.StructType(FORMATTED.fields + [T.StructField("offset", T.LongType())])
+VERSION_KEYS = T.StructType(
+    [T.StructField("source_mail", T.StringType()), T.StructField("id", T.StringType()), T.StructField("offset", T.LongType())]
+)
+STORED_FLATTENED = T.StructType(
+    [T.StructField(c, T.StringType()) for c in FLATTENED_COLUMNS] + [T.StructField("offset", T.LongType())]
+)
+
+
+def _batch_dir(root: str, part: str, batch_id: int) -> str:
+    return os.path.join(root, part, f"batch={batch_id:012d}")
+
+
+def _read_all(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(os.path.join(root, part, "batch=*"))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+class FormattedTable:
+    """The typed formatted table: one row per (source_mail, id), newest offset wins."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def create(self) -> None:
+        """Create the table (an empty first load) if it is missing."""
+        try:
+            self.spark.read.schema(STORED_FORMATTED).parquet(os.path.join(self.root, "batches", "batch=*")).limit(1).collect()
+        except AnalysisException:
+            self.spark.createDataFrame([], STORED_FORMATTED).write.mode("overwrite").parquet(
+                _batch_dir(self.root, "batches", 0)
+            )
+
+    def upsert(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Store the newest version per key of ``records`` (13 columns + offset) as load ``batch_id``.
+
+        Returns the stored batch rows (the keys this load changed, with their versions).
+        """
+        rows = latest_versions(records.select(*FORMATTED_COLUMNS, "offset"))
+        path = _batch_dir(self.root, "batches", batch_id)
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(STORED_FORMATTED).parquet(path)
+
+    def versions(self) -> DataFrame:
+        """Newest stored version per key, with its offset."""
+        return latest_versions(_read_all(self.spark, self.root, "batches", STORED_FORMATTED))
+
+    def read(self) -> DataFrame:
+        return self.versions().select(*FORMATTED_COLUMNS)
+
+
+class FlattenedTable:
+    """The flattened link table; each load replaces all rows of the messages it names."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def refresh(self, changed: DataFrame, batch_id: int) -> None:
+        """Replace the rows of every message in ``changed`` (stored formatted rows with offsets)."""
+        keys = changed.select(*FORMATTED_KEYS, "offset")
+        keys.write.mode("overwrite").parquet(_batch_dir(self.root, "keys", batch_id))
+        tagged = changed.select(*FORMATTED_COLUMNS, "offset")
+        flat = (
+            tagged.select(*[c for c in FLATTENED_COLUMNS if c not in ("urls", "url_domains", "base_domain")], "offset",
+                          "list_url_domains", "list_base_domains", F.explode("list_urls").alias("urls"))
+        )
+        flat = flat.select("*", F.explode("list_url_domains").alias("url_domains")).drop("list_url_domains")
+        flat = flat.select("*", F.explode("list_base_domains").alias("base_domain")).drop("list_base_domains")
+        flat.select(*FLATTENED_COLUMNS, "offset").distinct().write.mode("overwrite").parquet(
+            _batch_dir(self.root, "rows", batch_id)
+        )
+
+    def read(self) -> DataFrame:
+        latest = latest_versions(_read_all(self.spark, self.root, "keys", VERSION_KEYS))
+        rows = _read_all(self.spark, self.root, "rows", STORED_FLATTENED)
+        cond = (
+            rows["source_mail"].eqNullSafe(latest["source_mail"])
+            & (rows["id"] == latest["id"])
+            & (rows["offset"] == latest["offset"])
+        )
+        return rows.join(latest, cond, "left_semi").select(*FLATTENED_COLUMNS).distinct()
