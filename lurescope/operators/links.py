@@ -190,7 +190,9 @@ def base_domain_from_match(host: Column, best: Column) -> Column:
     )
 
 
-def with_base_domain(df: DataFrame, keys: list[str], host: str, rule_keys: DataFrame, out: str = "base_domain") -> DataFrame:
+def with_base_domain(
+    df: DataFrame, keys: list[str], host: str, rule_keys: DataFrame, out: str = "base_domain", matched_col: str | None = None
+) -> DataFrame:
     """Add the base domain of column ``host``; ``keys`` identify the rows of ``df``.
 
     Each host is exploded into its probe keys, equi-joined with the broadcast
@@ -214,4 +216,7 @@ def with_base_domain(df: DataFrame, keys: list[str], host: str, rule_keys: DataF
         )
     )
     grouped = matched.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others], best.alias("_best"))
-    return grouped.withColumn(out, base_domain_from_match(F.col(host), F.col("_best"))).drop("_best")
+    result = grouped.withColumn(out, base_domain_from_match(F.col(host), F.col("_best")))
+    if matched_col:
+        result = result.withColumn(matched_col, F.col("_best").isNotNull())
+    return result.drop("_best")
