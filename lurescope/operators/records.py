@@ -54,8 +54,28 @@ def usable_messages(messages: DataFrame, options: ExtractOptions = DEFAULT) -> t
     return split_rejected(facts)
 
 
+@dataclass
+class Lookups:
+    """Static lookup tables prepared once (and reused by every stream micro-batch)."""
+
+    targets: DataFrame
+    rule_keys: DataFrame | None
+
+
+def prepare_lookups(redirects: DataFrame, suffix_rules: DataFrame | None, options: ExtractOptions = DEFAULT) -> Lookups:
+    targets = bounded_broadcast(
+        resolved_targets(redirects, options.max_hops).withColumnRenamed("url", "_short"), MAX_TARGET_BROADCAST_ROWS
+    )
+    rules = bounded_broadcast(suffix_rule_keys(suffix_rules)) if options.base_domains else None
+    return Lookups(targets, rules)
+
+
 def resolve_links(
-    good: DataFrame, redirects: DataFrame, suffix_rules: DataFrame | None, options: ExtractOptions = DEFAULT
+    good: DataFrame,
+    redirects: DataFrame | None,
+    suffix_rules: DataFrame | None,
+    options: ExtractOptions = DEFAULT,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Replace short links, then derive hosts and base domains, per message.
 
@@ -68,16 +88,14 @@ def resolve_links(
     # Resolved targets are broadcast when few enough (the message side then keeps
     # its partitioning on the message key through to the regrouping); a larger
     # redirect table is joined with a shuffle on the URL.
-    targets = bounded_broadcast(
-        resolved_targets(redirects, options.max_hops).withColumnRenamed("url", "_short"), MAX_TARGET_BROADCAST_ROWS
-    )
+    lookups = lookups or prepare_lookups(redirects, suffix_rules, options)
+    targets = lookups.targets
     joined = exploded.join(
         targets, (F.col("url") == F.col("_short")) & is_short_by_substring(F.col("url")), "left"
     ).select(*keys, *others, "pos", F.coalesce("final_url", "url").alias("url"))
     joined = joined.withColumn("host", link_host(F.col("url"), options.schemeless))
     if options.base_domains:
-        rules = bounded_broadcast(suffix_rule_keys(suffix_rules))
-        joined = with_base_domain(joined, keys + ["pos"], "host", rules)
+        joined = with_base_domain(joined, keys + ["pos"], "host", lookups.rule_keys)
         item = F.struct("pos", "url", "host", "base_domain")
     else:
         item = F.struct("pos", "url", "host")
@@ -137,10 +155,11 @@ def build_records(
     suffix_rules: DataFrame | None,
     options: ExtractOptions = DEFAULT,
     keep: tuple[str, ...] = (),
+    lookups: Lookups | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(records, rejected) from a raw message export."""
     good, rejected = usable_messages(messages, options)
-    linked = resolve_links(good, redirects, suffix_rules, options)
+    linked = resolve_links(good, redirects, suffix_rules, options, lookups)
     return records_from_links(linked, options, keep), rejected
 
 
