@@ -24,9 +24,9 @@ def redirect_walks(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> D
     functional graph.  Walks are built by pointer doubling: level m holds up to
     m steps per url, and level 2m joins each open walk with the level-m walk of
     its last node.  Five self-joins reach 32 steps, whatever the chain shapes.
-    Each level is checkpointed to the session's checkpoint folder, which keeps
-    the plan linear (a level is used twice by the next) and lets a lost
-    executor recompute from the last level instead of the start.
+    Every second level is checkpointed to the session's checkpoint folder,
+    which keeps the plan small (a level is used twice by the next) and lets a
+    lost executor recompute from the last checkpoint instead of the start.
     """
     checkpoint_root(redirects.sparkSession)
     cap = max_hops + 1
@@ -44,7 +44,7 @@ def redirect_walks(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> D
             F.when(F.col("location").isNull(), "null").otherwise(F.coalesce("_kind", F.lit("none"))).alias("end"),
         )
     )
-    level, m = level1.checkpoint(eager=True), 1
+    level, m, depth = level1, 1, 0
     while m < cap:
         nxt = level.select(F.col("url").alias("_u"), F.col("steps").alias("_s"), F.col("end").alias("_e"))
         grow = (F.col("end") == "open") & (F.size("steps") < cap)
@@ -56,8 +56,12 @@ def redirect_walks(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> D
             ),
             F.when(F.col("_u").isNotNull(), F.col("_e")).otherwise(F.col("end")).alias("end"),
         )
-        level = level.checkpoint(eager=True)
         m *= 2
+        depth += 1
+        # A level is read twice by the next one, so the plan doubles per level;
+        # checkpointing every second level keeps it small with fewer jobs.
+        if depth % 2 == 0 or m >= cap:
+            level = level.checkpoint(eager=True)
     return level
 
 

@@ -48,9 +48,18 @@ DEFAULT = ExtractOptions()
 DETECTION = ExtractOptions(nested=True, schemeless=True, normalize=True, base_domains=False)
 
 
-def usable_messages(messages: DataFrame, options: ExtractOptions = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """(distinct usable inbox messages as extracted facts, rejected messages)."""
+def usable_messages(
+    messages: DataFrame, options: ExtractOptions = DEFAULT, materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """(distinct usable inbox messages as extracted facts, rejected messages).
+
+    With ``materialize`` the de-duplicated facts are checkpointed once, so a
+    job that writes both the records and the rejected messages scans and
+    decodes the export a single time (and survives executor loss after it).
+    """
     facts = dedup_messages(message_facts(filter_inbox(messages), nested=options.nested))
+    if materialize:
+        facts = facts.checkpoint(eager=True)
     return split_rejected(facts)
 
 
@@ -156,9 +165,10 @@ def build_records(
     options: ExtractOptions = DEFAULT,
     keep: tuple[str, ...] = (),
     lookups: Lookups | None = None,
+    materialize: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(records, rejected) from a raw message export."""
-    good, rejected = usable_messages(messages, options)
+    good, rejected = usable_messages(messages, options, materialize)
     linked = resolve_links(good, redirects, suffix_rules, options, lookups)
     return records_from_links(linked, options, keep), rejected
 

@@ -32,14 +32,14 @@ class Detection:
     matches: DataFrame
 
 
-def detect(spark: SparkSession, root: str) -> Detection:
+def detect(spark: SparkSession, root: str, materialize: bool = False) -> Detection:
     """Match the usable inbox mail of ``root`` against the feed's indicators.
 
     Detection reads nested parts, gives bare www. links a host and parses
     senders leniently; base domains are not used for matching.
     """
     t = tables(spark, root)
-    good, rejected = usable_messages(t.messages, DETECTION)
+    good, rejected = usable_messages(t.messages, DETECTION, materialize)
     checked = resolve_links(good, t.redirects, None, DETECTION)
     indicators = load_indicators(t.feed)
     matches = match_candidates(link_and_sender_candidates(checked), indicators)
@@ -55,7 +55,7 @@ def raise_phishing_alerts(spark: SparkSession, root: str, out: str | None = None
     Returns the alerts table.
     """
     out = run_dir(spark, "alerts", out)
-    d = detect(spark, root)
+    d = detect(spark, root, materialize=True)
     write_table(d.indicators, os.path.join(out, "indicators"))
     write_table(d.rejected, os.path.join(out, "rejected"))
     write_table(d.matches, os.path.join(out, "matches"))

@@ -18,7 +18,8 @@ from ..operators.links import suffix_rule_keys, with_base_domain
 from ..operators.messages import count_inbox
 from .common import linked_messages, mail_records, tables
 
-MSG = F.struct("source_mail", "id")
+def _msg():
+    return F.struct("source_mail", "id")
 
 # Sketch size for distinct-count estimates: 2^14 buckets, about 0.8% relative
 # error, and exact counting while a group has few distinct values.
@@ -41,7 +42,7 @@ def sender_domain_profile(spark: SparkSession, root: str) -> DataFrame:
         F.lower("domain_name").alias("domain"), "source_mail", "id", "email_recieved_on", F.explode_outer("list_url_domains").alias("host")
     )
     return rows.groupBy("domain").agg(
-        F.count_distinct(MSG).alias("n_messages"),
+        F.count_distinct(_msg()).alias("n_messages"),
         F.count_distinct("source_mail").alias("n_mailboxes"),
         F.min("email_recieved_on").alias("first_received"),
         F.max("email_recieved_on").alias("last_received"),
