@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import checkpoint_root
+from ..sources.workspace import checkpoint_root, materialize
 
 # Upper bound on propagation rounds; each round at least halves label chains,
 # so this covers any graph far beyond the sizes seen in mail.
@@ -18,13 +18,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (undirected).
     Min-label propagation along edges, followed by pointer jumping (a node
     takes the label of its label), repeated until no label changes.  Each
-    round is checkpointed, so lineage stays short and a lost executor only
-    repeats the current round.
+    round's labels are written to the checkpoint folder, so lineage stays
+    short and a lost executor only repeats the current round.
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "graph_edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "graph_labels")
     for _ in range(MAX_ROUNDS):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = best.join(hop, best["label"] == hop["_l"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
         )
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped, "graph_labels")
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
         labels = jumped
         if changed.isEmpty():

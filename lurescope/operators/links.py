@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.patterns import MAX_REDIRECT_HOPS
 from ..functions.urls import drop_trailing_dot, is_ipv4
-from ..sources.workspace import checkpoint_root
+from ..sources.workspace import checkpoint_root, materialize
 
 OUTCOMES = ["resolved", "dead", "failed", "cycle", "too_long"]
 
@@ -61,7 +61,7 @@ def redirect_walks(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> D
         # A level is read twice by the next one, so the plan doubles per level;
         # checkpointing every second level keeps it small with fewer jobs.
         if depth % 2 == 0 or m >= cap:
-            level = level.checkpoint(eager=True)
+            level = materialize(level, "redirect_walks")
     return level
 
 

@@ -21,6 +21,7 @@ from ..functions.urls import is_short_by_substring, link_host
 from ..schemas import FORMATTED_RENAMES, RECORD_COLUMNS
 from .broadcast import bounded_broadcast
 from .links import resolved_targets, suffix_rule_keys, with_base_domain
+from ..sources.workspace import materialize as write_stage
 from .messages import MESSAGE_KEYS, dedup_messages, filter_inbox, message_facts, split_rejected
 
 
@@ -53,13 +54,13 @@ def usable_messages(
 ) -> tuple[DataFrame, DataFrame]:
     """(distinct usable inbox messages as extracted facts, rejected messages).
 
-    With ``materialize`` the de-duplicated facts are checkpointed once, so a
+    With ``materialize`` the de-duplicated facts are written once, so a
     job that writes both the records and the rejected messages scans and
     decodes the export a single time (and survives executor loss after it).
     """
     facts = dedup_messages(message_facts(filter_inbox(messages), nested=options.nested))
     if materialize:
-        facts = facts.checkpoint(eager=True)
+        facts = write_stage(facts, "message_facts")
     return split_rejected(facts)
 
 

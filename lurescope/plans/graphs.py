@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graphs import connected_components, star_edges
+from ..sources.workspace import materialize
 from ..operators.threats import load_indicators, match_candidates
 from .common import linked_messages, tables
 
@@ -24,7 +25,7 @@ def host_message_rows(spark: SparkSession, root: str, hub_messages: int = HUB_ME
 
 def campaign_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Hosts grouped into campaigns: connected groups of hosts that share messages."""
-    hm = host_message_rows(spark, root).checkpoint(eager=True)
+    hm = materialize(host_message_rows(spark, root))
     nodes = hm.select(F.col("host").alias("node")).distinct()
     comps = connected_components(nodes, star_edges(hm, ["source_mail", "id"], "host"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -49,20 +50,15 @@ def indicator_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
     and those hosts' seed sets are spread once more through their messages
     (distance 2).  ``n_seeds`` counts seeds at the shortest distance.
     """
-    hm = host_message_rows(spark, root).checkpoint(eager=True)
+    hm = materialize(host_message_rows(spark, root))
     hosts = hm.select("host").distinct()
     cands = hosts.select(F.lit("").alias("source_mail"), F.col("host").alias("id"), F.lit("link").alias("kind"), "host")
     seeds = match_candidates(cands, load_indicators(tables(spark, root).feed)).select(F.col("id").alias("host")).distinct()
-    seeds = seeds.checkpoint(eager=True)
+    seeds = materialize(seeds)
     msg = ["source_mail", "id"]
     seed_msgs = hm.join(seeds, "host").groupBy(*msg).agg(F.collect_set("host").alias("s"))
     non_seed = hm.join(seeds, "host", "left_anti")
-    d1 = (
-        non_seed.join(seed_msgs, msg)
-        .select("host", F.explode("s").alias("seed"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    d1 = materialize(non_seed.join(seed_msgs, msg).select("host", F.explode("s").alias("seed")).distinct(), "seed_steps")
     d1_hosts = d1.select("host").distinct()
     via = non_seed.join(d1, "host").select(*msg, "seed").distinct()
     d2 = (

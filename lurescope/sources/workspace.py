@@ -29,3 +29,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job``, never shared with another run."""
     path = os.path.join(checkpoint_root(spark), "lurescope", job, uuid.uuid4().hex)
     return path
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint (a lost executor recomputes
+    from the written files, not from the start) in a single job.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stages/" + label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
