@@ -24,9 +24,9 @@ def redirect_walks(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> D
     functional graph.  Walks are built by pointer doubling: level m holds up to
     m steps per url, and level 2m joins each open walk with the level-m walk of
     its last node.  Five self-joins reach 32 steps, whatever the chain shapes.
-    Every second level is checkpointed to the session's checkpoint folder,
-    which keeps the plan small (a level is used twice by the next) and lets a
-    lost executor recompute from the last checkpoint instead of the start.
+    Every third level and the last are written to the session's checkpoint
+    folder, which keeps the plan small (a level is used twice by the next) and
+    lets a lost executor recompute from the last written level.
     """
     checkpoint_root(redirects.sparkSession)
     cap = max_hops + 1
@@ -59,8 +59,9 @@ def redirect_walks(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> D
         m *= 2
         depth += 1
         # A level is read twice by the next one, so the plan doubles per level;
-        # checkpointing every second level keeps it small with fewer jobs.
-        if depth % 2 == 0 or m >= cap:
+        # writing every third level (8 steps) and the last keeps it small with
+        # few jobs.
+        if depth % 3 == 0 or m >= cap:
             level = materialize(level, "redirect_walks")
     return level
 
