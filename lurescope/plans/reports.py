@@ -15,7 +15,6 @@ from ..functions.patterns import IPV4
 from ..functions.urls import url_host
 from ..operators.broadcast import bounded_broadcast
 from ..operators.links import suffix_rule_keys, with_base_domain
-from ..operators.messages import count_inbox
 from .common import linked_messages, mail_records, tables
 
 def _msg():
@@ -30,11 +29,6 @@ def _day(col: str = "received"):
     return F.substring(col, 1, 10)
 
 
-def count_inbox_per_mailbox(spark: SparkSession, root: str) -> DataFrame:
-    """Exact number of inbox messages per mailbox."""
-    return count_inbox(tables(spark, root).messages)
-
-
 def sender_domain_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per sender domain: messages, mailboxes, first and last receipt, distinct link hosts."""
     recs = mail_records(spark, root).where(F.col("domain_name") != "")
