@@ -201,3 +201,25 @@ def test_host_classifier_quality(spark):
     test = scored.where(F.col("split") == "test").withColumn("label", F.col("label").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(test)
     assert auc >= 0.8
+
+
+def test_shortener_usage(spark):
+    folder = data_dir(FOLDER)
+    red = {r["url"]: r["location"] for r in brute.rows(folder, "redirects")}
+    per_url = defaultdict(set)
+    for m in brute.rows(folder, "messages"):
+        if not brute.is_inbox(m) or brute.reason(m):
+            continue
+        body = "\n".join(brute.decode(p) for p in brute.top_parts(m))
+        for u in dict.fromkeys(brute.URL_RE.findall(body)):
+            if any(s in u for s in brute.SHORTENERS):
+                per_url[u].add((m["source_mail"], m["id"]))
+    groups = defaultdict(lambda: [set(), set(), defaultdict(int)])
+    for u, msgs in per_url.items():
+        g = groups[brute.host_of(u)]
+        g[0].add(u)
+        g[1].update(msgs)
+        g[2][brute.walk(red, u)[2]] += 1
+    outcomes = ["resolved", "dead", "failed", "cycle", "too_long"]
+    expected = {(h, len(g[0]), len(g[1]), *[g[2][o] for o in outcomes]) for h, g in groups.items()}
+    assert {tuple(r) for r in inputs.shortener_usage(spark, folder).collect()} == expected
