@@ -1,7 +1,7 @@
 """Plain-Python statement of the record rules, used to check the Spark jobs.
 
-Row-at-a-time and single-process on purpose: it is the reference the tests
-compare against, not a way to run the jobs.
+Row-at-a-time and single-process on purpose: it states the rules the tests
+compare the Spark jobs with, and is not a way to run them.
 """
 
 from __future__ import annotations

@@ -1,4 +1,8 @@
-"""Hand-built rows with literal expected values for the record rules."""
+"""Hand-built rows with literal expected values for the record rules.
+
+All messages, addresses, hosts, bodies (including the deliberately broken
+base64 and From headers) and feed values here are made up for the tests.
+"""
 
 import base64
 

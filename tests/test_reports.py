@@ -174,6 +174,7 @@ def test_url_length_quantiles_within_rank_error(spark, messages):
 
 
 def test_similar_messages_on_built_rows(spark):
+    # Made-up bodies: two near copies, an unrelated one and one too short to shingle.
     from tests.test_edge_cases import b64, message
     from lurescope.schemas import MESSAGE
 
