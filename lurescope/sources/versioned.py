@@ -3,7 +3,8 @@
 Each load (a batch job or one stream micro-batch) writes only its own rows to
 ``<root>/batches/<batch id>``, so a write costs the size of the batch, not of
 the table, and rewriting a batch after a failure replaces the same folder.
-Readers take the newest version of each key across all loads (merge on read).
+Readers take the newest version of each key across all loads (merge on read);
+``compact`` folds the loads so far into a snapshot that later reads start from.
 Where a catalog with MERGE support is available, the same upsert maps to
 ``DataFrame.mergeInto``.
 """
@@ -33,11 +34,40 @@ def _batch_dir(root: str, part: str, batch_id: int) -> str:
     return os.path.join(root, part, f"batch={batch_id:012d}")
 
 
-def _read_all(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
+def _read_all(spark: SparkSession, root: str, part: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+    """Rows of every load folder under ``root/part`` (only loads after ``after`` when given)."""
+    base = os.path.join(root, part)
+    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     try:
-        return spark.read.schema(schema).parquet(os.path.join(root, part, "batch=*"))
+        df = spark.read.schema(with_batch).option("basePath", base).parquet(os.path.join(base, "batch=*"))
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if after is not None:
+        df = df.where(F.col("batch") > after)
+    return df.select(*schema.fieldNames())
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Id of the newest complete compaction snapshot under ``root``, if any.
+
+    A snapshot counts once its marker (a one-row table holding its id) exists;
+    the marker is written after the snapshot's data.
+    """
+    try:
+        marks = spark.read.schema("upto_value long").parquet(os.path.join(root, "snapshots", "upto=*", "done"))
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("upto_value")).first()[0]
+
+
+def _snapshot_dir(root: str, upto: int, part: str) -> str:
+    return os.path.join(root, "snapshots", f"upto={upto:012d}", part)
+
+
+def _mark_done(spark: SparkSession, root: str, upto: int) -> None:
+    spark.createDataFrame([(upto,)], "upto_value long").write.mode("overwrite").parquet(
+        os.path.join(root, "snapshots", f"upto={upto:012d}", "done")
+    )
 
 
 class FormattedTable:
@@ -66,8 +96,26 @@ class FormattedTable:
         return self.spark.read.schema(STORED_FORMATTED).parquet(path)
 
     def versions(self) -> DataFrame:
-        """Newest stored version per key, with its offset."""
-        return latest_versions(_read_all(self.spark, self.root, "batches", STORED_FORMATTED))
+        """Newest stored version per key, with its offset.
+
+        Reads the newest compaction snapshot (if any) and the loads after it.
+        """
+        snap = _latest_snapshot(self.spark, self.root)
+        rows = _read_all(self.spark, self.root, "batches", STORED_FORMATTED, after=snap)
+        if snap is not None:
+            rows = rows.unionByName(
+                self.spark.read.schema(STORED_FORMATTED).parquet(_snapshot_dir(self.root, snap, "formatted"))
+            )
+        return latest_versions(rows)
+
+    def compact(self, upto: int) -> None:
+        """Write the current versions as snapshot ``upto`` (covering loads up to it).
+
+        Readers then skip the loads it covers.  Writing the same snapshot again
+        gives the same content; older folders are left for a retention job.
+        """
+        self.versions().write.mode("overwrite").parquet(_snapshot_dir(self.root, upto, "formatted"))
+        _mark_done(self.spark, self.root, upto)
 
     def read(self) -> DataFrame:
         return self.versions().select(*FORMATTED_COLUMNS)
@@ -94,12 +142,30 @@ class FlattenedTable:
             _batch_dir(self.root, "rows", batch_id)
         )
 
-    def read(self) -> DataFrame:
-        latest = latest_versions(_read_all(self.spark, self.root, "keys", VERSION_KEYS))
-        rows = _read_all(self.spark, self.root, "rows", STORED_FLATTENED)
+    def _parts(self):
+        snap = _latest_snapshot(self.spark, self.root)
+        keys = _read_all(self.spark, self.root, "keys", VERSION_KEYS, after=snap)
+        rows = _read_all(self.spark, self.root, "rows", STORED_FLATTENED, after=snap)
+        if snap is not None:
+            keys = keys.unionByName(self.spark.read.schema(VERSION_KEYS).parquet(_snapshot_dir(self.root, snap, "keys")))
+            rows = rows.unionByName(self.spark.read.schema(STORED_FLATTENED).parquet(_snapshot_dir(self.root, snap, "rows")))
+        return latest_versions(keys), rows
+
+    def _current(self) -> DataFrame:
+        latest, rows = self._parts()
         cond = (
             rows["source_mail"].eqNullSafe(latest["source_mail"])
             & (rows["id"] == latest["id"])
             & (rows["offset"] == latest["offset"])
         )
-        return rows.join(latest, cond, "left_semi").select(*FLATTENED_COLUMNS).distinct()
+        return rows.join(latest, cond, "left_semi").distinct()
+
+    def compact(self, upto: int) -> None:
+        """Write the current rows and versions as snapshot ``upto``; see FormattedTable.compact."""
+        latest, _ = self._parts()
+        latest.write.mode("overwrite").parquet(_snapshot_dir(self.root, upto, "keys"))
+        self._current().write.mode("overwrite").parquet(_snapshot_dir(self.root, upto, "rows"))
+        _mark_done(self.spark, self.root, upto)
+
+    def read(self) -> DataFrame:
+        return self._current().select(*FLATTENED_COLUMNS).distinct()
