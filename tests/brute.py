@@ -214,10 +214,12 @@ def records(folder: str, nested=False, schemeless=False, normalize=False):
     return out
 
 
-def indicators(folder: str) -> set[str]:
+def indicators(folder: str, keep=lambda row: True) -> set[str]:
     ws = WS
     out = set()
     for r in rows(folder, "feed"):
+        if not keep(r):
+            continue
         if r["deleted"] is not False or r["type"] not in ("domain", "hostname", "url") or r["value"] is None:
             continue
         v = r["value"].strip(ws).lower()
