@@ -238,6 +238,23 @@ def indicators(folder: str, keep=lambda row: True) -> set[str]:
     return out
 
 
+def matches(folder: str):
+    """{(source_mail, id): {(kind, host, indicator)}} with detection options, first copy."""
+    inds = indicators(folder)
+    recs = records(folder, nested=True, schemeless=True, normalize=True)
+    out = {}
+    for key, copies in recs.items():
+        rs = copies[0]
+        cands = {("link", h) for r in rs for h in r["list_url_domains"]} | {("sender", r["domain_name"]) for r in rs if r["domain_name"]}
+        triples = set()
+        for kind, c in cands:
+            c = c.lower()
+            c = c[:-1] if c.endswith(".") else c
+            triples |= {(kind, c, i) for i in inds if c == i or c.endswith("." + i)}
+        out[key] = triples
+    return out
+
+
 def alerts(folder: str):
     """{(source_mail, id): (sorted indicators, n_matches)} for each copy choice (first copy)."""
     inds = indicators(folder)
