@@ -47,3 +47,41 @@ class Tables:
         if name in TABLE_SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def union_mailboxes(exports: dict[str, DataFrame]) -> DataFrame:
+    """One message table from per-mailbox exports, each row tagged with its mailbox."""
+    from pyspark.sql import functions as F
+
+    frames = [df.withColumn("source_mail", F.lit(box)) for box, df in exports.items()]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def landing_from_topic(topic_rows: DataFrame) -> DataFrame:
+    """Landing rows from Kafka source rows (value, offset, partition, timestamp)."""
+    from pyspark.sql import functions as F
+
+    return topic_rows.select(
+        F.col("value").cast("string").alias("record_content"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("partition").cast("int").alias("partition"),
+        F.col("timestamp").alias("received_at"),
+    )
+
+
+def stream_landing(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """The records topic as a stream of landing rows.
+
+    ``fmt='kafka'`` subscribes to topic ``source`` (broker settings in
+    ``options``); otherwise ``source`` is a folder of landed tables.  On a real
+    topic, offsets only order records within a partition, so pass the broker
+    time as the upsert order when records of one message can land in several
+    partitions.
+    """
+    if fmt == "kafka":
+        rows = spark.readStream.format("kafka").options(**(options or {})).option("subscribe", source).load()
+        return landing_from_topic(rows)
+    return stream_table(spark, source, "landing")
