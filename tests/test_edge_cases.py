@@ -171,3 +171,26 @@ def test_indicator_matching_is_suffix_exact(spark):
     )
     got = sorted((r.host, r.indicator) for r in match_candidates(cands, load_indicators(feed)).collect())
     assert got == [("a.evil.test", "evil.test"), ("evil.test", "evil.test")]
+
+
+def test_union_mailboxes_tags_rows(spark):
+    from lurescope.sources.tables import union_mailboxes
+
+    a = spark.createDataFrame([message("1", ["A <a@b.test>"], b64("x"), box="ignored")], MESSAGE)
+    b = spark.createDataFrame([message("2", ["A <a@b.test>"], b64("x"), box="ignored")], MESSAGE)
+    got = sorted((r.source_mail, r.id) for r in union_mailboxes({"a@corp.test": a, "b@corp.test": b}).collect())
+    assert got == [("a@corp.test", "1"), ("b@corp.test", "2")]
+
+
+def test_landing_from_topic_rows(spark):
+    import datetime as dt
+
+    from lurescope.operators.formatted import landing_records
+    from lurescope.sources.tables import landing_from_topic
+
+    rows = spark.createDataFrame(
+        [(bytearray(b'{"id":"m1","source_mail":"x@corp.test","list_urls":["u"]}'), 7, 2, dt.datetime(2026, 3, 1))],
+        "value binary, offset long, partition int, timestamp timestamp",
+    )
+    recs = landing_records(landing_from_topic(rows)).collect()
+    assert [(r.id, r.source_mail, r.list_urls, r.offset) for r in recs] == [("m1", "x@corp.test", ["u"], 7)]
