@@ -233,11 +233,10 @@ def schemeless_links(spark: SparkSession, root: str) -> DataFrame:
 def unknown_suffix_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Hosts whose ending matches no public suffix rule."""
     t = tables(spark, root)
-    hosts = _distinct_hosts_with_counts(spark, root)
     trimmed = F.when(F.col("host").endswith("."), F.expr("substring(host, 1, length(host) - 1)")).otherwise(F.col("host"))
-    hosts = hosts.select(trimmed.alias("host"), "n_messages")
-    hosts = hosts.where(~F.coalesce(F.col("host").rlike(IPV4), F.lit(False)) & ~F.col("host").contains(":"))
-    hosts = hosts.groupBy("host").agg(F.sum("n_messages").cast("bigint").alias("n_messages"))
+    hm = _host_messages(spark, root).select("source_mail", "id", trimmed.alias("host"))
+    hm = hm.where(~F.coalesce(F.col("host").rlike(IPV4), F.lit(False)) & ~F.col("host").contains(":"))
+    hosts = hm.groupBy("host").agg(F.count_distinct(F.struct("source_mail", "id")).alias("n_messages"))
     rules = bounded_broadcast(suffix_rule_keys(t.suffix_rules))
     based = with_base_domain(hosts, ["host"], "host", rules, matched_col="_matched")
     return based.where(~F.col("_matched")).select("host", "n_messages")

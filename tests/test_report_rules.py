@@ -129,3 +129,26 @@ def test_blowup_and_mismatch(spark, messages, rules):
                     mismatch.add((key[0], key[1], r["domain_name"], sb, len(r["list_base_domains"])))
     assert _got(spark, reports.flatten_blowup_report) == blow
     assert _got(spark, reports.sender_link_mismatch) == mismatch
+
+
+def test_unknown_suffix_hosts(spark, messages, rules):
+    plain = {r for r in rules if not r.startswith(("!", "*."))}
+    wild = {r[2:] for r in rules if r.startswith("*.")}
+    exc = {r[1:] for r in rules if r.startswith("!")}
+    msgs = defaultdict(set)
+    for key, recs in messages.items():
+        for h in recs[0]["list_url_domains"]:
+            h = h[:-1] if h.endswith(".") else h
+            if brute.IPV4_RE.match(h) or ":" in h:
+                continue
+            msgs[h].add(key)
+    expected = set()
+    for h, ks in msgs.items():
+        labels = h.split(".")
+        endings = [".".join(labels[i:]) for i in range(len(labels))]
+        hit = any(e in plain or e in exc for e in endings) or any(
+            ".".join(labels[i + 1:]) in wild for i in range(len(labels) - 1)
+        )
+        if not hit:
+            expected.add((h, len(ks)))
+    assert _got(spark, reports.unknown_suffix_hosts) == expected
