@@ -42,3 +42,18 @@ def test_indicator_hit_counts(spark, matches):
             h[4].append(recs[key][0]["email_recieved_on"])
     expected = {(i, len(h[0]), len(h[1]), len(h[2]), len(h[3]), min(h[4]), max(h[4])) for i, h in hits.items()}
     assert {tuple(r) for r in alerts.indicator_hit_counts(spark, data_dir(FOLDER)).collect()} == expected
+
+
+def test_alert_digest_per_owner(spark):
+    folder = data_dir(FOLDER)
+    owners = {m["source_mail"]: m["owner_name"] for m in brute.rows(folder, "mailboxes") if m["enabled"]}
+    digest = defaultdict(lambda: [set(), 0, set()])
+    for (box, _), (inds, _) in brute.alerts(folder).items():
+        if box in owners:
+            d = digest[owners[box]]
+            d[0].add(box)
+            d[1] += 1
+            d[2].update(inds)
+    expected = {(o, len(d[0]), d[1], tuple(sorted(d[2]))) for o, d in digest.items()}
+    got = {(r.owner_name, r.n_mailboxes, r.n_alerts, tuple(r.indicators)) for r in alerts.alert_digest_per_owner(spark, folder).collect()}
+    assert got == expected
