@@ -5,39 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import checkpoint_root, materialize
+from ..sources.workspace import Scratch
 
-# Upper bound on propagation rounds; each round at least halves label chains,
-# so this covers any graph far beyond the sizes seen in mail.
-MAX_ROUNDS = 64
+
+def _min_neighbour(edges: DataFrame) -> DataFrame:
+    """``src, least``: the smallest node among ``src`` and its neighbours."""
+    return edges.groupBy("src").agg(F.min("dst").alias("least")).select("src", F.least("src", "least").alias("least"))
+
+
+def _hook_larger(edges: DataFrame) -> DataFrame:
+    """Every larger neighbour of a node hooks on to the node's smallest neighbour."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    hooked = both.join(_min_neighbour(both), "src").where(F.col("dst") > F.col("src"))
+    return hooked.select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+
+
+def _hook_smaller(edges: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours (``src > dst`` in every edge) hook on to the smallest of them."""
+    hooked = edges.join(_min_neighbour(edges), "src")
+    moved = hooked.where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return moved.unionByName(hooked.select("src", F.col("least").alias("dst"))).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` where component is the smallest node of its connected component.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (undirected).
-    Min-label propagation along edges, followed by pointer jumping (a node
-    takes the label of its label), repeated until no label changes.  Each
-    round's labels are written to the checkpoint folder, so lineage stays
-    short and a lost executor only repeats the current round.
+    ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (undirected;
+    rows with a null end are ignored).  Edges are rewired by alternating
+    star steps, which preserve connectivity, until every node points straight
+    at the smallest node it can reach; the number of steps grows with the
+    logarithm of the component size.  The loop ends only when nothing changes.
+    Each step's edges are written to the checkpoint folder and the step before
+    is removed, so a lost executor repeats one step at most.
     """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "graph_edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "graph_labels")
-    for _ in range(MAX_ROUNDS):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
-        jumped = best.join(hop, best["label"] == hop["_l"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-        )
-        jumped = materialize(jumped, "graph_labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.isEmpty():
+    scratch = Scratch(nodes.sparkSession, "components")
+    oriented = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    current = scratch.keep(oriented.distinct())
+    seen = None
+    while True:
+        digest = current.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.xxhash64("src", "dst") % 1000003)).first()
+        if digest[0] == 0 or digest == seen:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        seen = digest
+        before, current = current, scratch.keep(_hook_smaller(_hook_larger(current)))
+        scratch.drop(before)
+    roots = current.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(roots, "node", "left")
+        .select("node", F.coalesce("root", "node").alias("component"))
+    )
 
 
 def star_edges(groups: DataFrame, group_cols: list[str], node: str) -> DataFrame:
