@@ -147,8 +147,10 @@ class PieceEncoder:
         return self.model.decode(np.frombuffer(ids, "<u4").tolist())
 
 
-# One encoder per worker process, kept from task to task with the words it has seen.
-encoder = cache(PieceEncoder)
+@cache
+def encoder(model_file: str) -> PieceEncoder:
+    """One encoder per worker process, kept from task to task with the words it has seen."""
+    return PieceEncoder(model_file)
 
 
 def encode_documents(documents: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
