@@ -100,8 +100,9 @@ def mix_sources(
     wanted = targets(sizes)
     means = {r["source"]: max(r["size"] / r["n"], 1e-9) for r in totals}
     found = _multipliers(scratch, lengths, sizes, means, wanted)
+    # Rounded multipliers don't depend on the order in which tasks add up.
     table = documents.sparkSession.createDataFrame(
-        [(r["source"], r["size"], wanted[r["source"]], max(min(found[r["source"]], 1e9), -1e9), means[r["source"]], -(-r["n"] // DOCUMENTS_PER_GROUP)) for r in totals],
+        [(r["source"], r["size"], wanted[r["source"]], round(max(min(found[r["source"]], 1e9), -1e9), 7), means[r["source"]], -(-r["n"] // DOCUMENTS_PER_GROUP)) for r in totals],
         "_source string, source_size long, target double, m double, mean double, groups long",
     )
     exponent = F.col("m") * F.col("size") / F.col("mean")

@@ -24,7 +24,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, doc_id: str, label:
         .orderBy(F.xxhash64(F.col("_id").cast("string")), "_id")
         .limit(at_most)
     )
-    return documents.join(F.broadcast(chosen), documents[doc_id] == F.col("_id")).drop("_id")
+    texts = documents.drop("_id", "_label")
+    return texts.join(F.broadcast(chosen), texts[doc_id] == F.col("_id")).drop("_id")
 
 
 def feature(name: bytes, size: int) -> int:

@@ -56,7 +56,7 @@ def find_splitters(rows: DataFrame, key: str, weight: str | None, parts: int, to
     """
     value = F.lit(1) if weight is None else F.col(weight)
     least, most, total, count = rows.agg(F.min(key), F.max(key), F.sum(value), F.count("*")).first()
-    if not count:
+    if least is None:
         return [_LOW] * (parts - 1)
     end = (min(most + 1, _HIGH), total or 0, count)
     splitters = [_Splitter((total or 0) * i / parts, (least, 0, 0), end) for i in range(1, parts)]

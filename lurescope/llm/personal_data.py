@@ -180,14 +180,14 @@ def mask_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
     scratch = Scratch(documents.sparkSession, "masking")
     added = find_personal_data(documents, doc_id, text).where(F.size("found") > 0)
     # Few texts have more than the strict finds, which are quicker found again than joined.
-    added = scratch.keep(added.select(F.col(doc_id).alias("_id"), span_text(F.col("found")).alias("_found")))
-    joined = documents.join(added, documents[doc_id].eqNullSafe(added["_id"]), "left").drop("_id")
+    added = scratch.keep(added.select(F.col(doc_id).alias("_masked_id"), span_text(F.col("found")).alias("_masked_spans")))
+    joined = documents.join(added, documents[doc_id].eqNullSafe(added["_masked_id"]), "left").drop("_masked_id")
 
     @F.pandas_udf("string")
     def masked(texts, found):
         return texts.combine(found, _masked)
 
-    return joined.withColumn(text, masked(text, "_found")).drop("_found")
+    return joined.withColumn(text, masked(text, "_masked_spans")).drop("_masked_spans")
 
 
 def _masked(text: str | None, found: str | None) -> str | None:
