@@ -21,8 +21,8 @@ def base64url_is_valid(data: Column) -> Column:
     After trailing '=' are removed only the URL-safe alphabet may remain, and
     the length may not be 1 modulo 4.  NULL data counts as valid (nothing to read).
     """
-    core = F.regexp_replace(data, F.lit("=+$"), F.lit(""))
-    return data.isNull() | (core.rlike("^[A-Za-z0-9_-]*$") & (F.length(core) % 4 != 1))
+    core = F.regexp_replace(data, F.lit(r"=+\z"), F.lit(""))
+    return data.isNull() | (core.rlike(r"^[A-Za-z0-9_-]*\z") & (F.length(core) % 4 != 1))
 
 
 def decode_base64url(data: Column) -> Column:
@@ -30,7 +30,7 @@ def decode_base64url(data: Column) -> Column:
 
     Invalid UTF-8 sequences become U+FFFD; undecodable input gives NULL.
     """
-    core = F.regexp_replace(data, F.lit("=+$"), F.lit(""))
+    core = F.regexp_replace(data, F.lit(r"=+\z"), F.lit(""))
     std = F.translate(core, "-_", "+/")
     pad_len = (F.lit(4) - F.length(std) % 4) % 4
     std = F.concat(std, F.repeat(F.lit("="), pad_len))

@@ -14,7 +14,7 @@ _MAX_MS = 253402300799999
 
 def is_valid_epoch_text(value: Column) -> Column:
     """An optionally signed run of ASCII digits."""
-    return F.coalesce(value.rlike("^[+-]?[0-9]+$"), F.lit(False))
+    return F.coalesce(value.rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
 
 
 def epoch_millis(value: Column) -> Column:

@@ -19,16 +19,11 @@ from ..functions.patterns import MAX_REDIRECT_HOPS
 from ..functions.senders import parse_sender
 from ..functions.urls import is_short_by_substring, link_host
 from ..schemas import FORMATTED_RENAMES, RECORD_COLUMNS
-from .broadcast import bounded_broadcast
 from .links import resolved_targets, suffix_rule_keys, with_base_domain
 from ..sources.workspace import materialize as write_stage
 from .messages import MESSAGE_KEYS, dedup_messages, filter_inbox, message_facts, split_rejected
 
 
-# Largest resolved-redirect table that is broadcast to the message side.
-MAX_TARGET_BROADCAST_ROWS = 500_000
-
-
 @dataclass(frozen=True)
 class ExtractOptions:
     """Detection options.
@@ -73,10 +68,8 @@ class Lookups:
 
 
 def prepare_lookups(redirects: DataFrame, suffix_rules: DataFrame | None, options: ExtractOptions = DEFAULT) -> Lookups:
-    targets = bounded_broadcast(
-        resolved_targets(redirects, options.max_hops).withColumnRenamed("url", "_short"), MAX_TARGET_BROADCAST_ROWS
-    )
-    rules = bounded_broadcast(suffix_rule_keys(suffix_rules)) if options.base_domains else None
+    targets = resolved_targets(redirects, options.max_hops).withColumnRenamed("url", "_short")
+    rules = suffix_rule_keys(suffix_rules) if options.base_domains else None
     return Lookups(targets, rules)
 
 
@@ -95,9 +88,6 @@ def resolve_links(
     keys = MESSAGE_KEYS
     others = [c for c in good.columns if c not in keys and c != "raw_urls"]
     exploded = good.select(*keys, *others, F.posexplode_outer("raw_urls").alias("pos", "url"))
-    # Resolved targets are broadcast when few enough (the message side then keeps
-    # its partitioning on the message key through to the regrouping); a larger
-    # redirect table is joined with a shuffle on the URL.
     lookups = lookups or prepare_lookups(redirects, suffix_rules, options)
     targets = lookups.targets
     joined = exploded.join(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.senders import parse_sender
 from ..functions.text import strip_ws
 from ..functions.urls import dot_suffixes, drop_trailing_dot
-from .broadcast import bounded_broadcast
 
 INDICATOR_TYPES = ["domain", "hostname", "url"]
 
@@ -50,7 +49,7 @@ def match_candidates(candidates: DataFrame, indicators: DataFrame) -> DataFrame:
         "source_mail", "id", "kind", normalize_candidate(F.col("host")).alias("host")
     ).where(F.col("host").isNotNull() & (F.col("host") != ""))
     probes = c.select("*", F.explode(dot_suffixes(F.col("host"))).alias("_suffix"))
-    ind = bounded_broadcast(indicators.select(F.col("indicator")))
+    ind = indicators.select(F.col("indicator"))
     return (
         probes.join(ind, probes["_suffix"] == ind["indicator"], "inner")
         .select("source_mail", "id", "kind", "host", "indicator")

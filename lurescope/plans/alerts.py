@@ -168,15 +168,17 @@ def thread_alert_spread(spark: SparkSession, root: str) -> DataFrame:
 def alert_digest_per_owner(spark: SparkSession, root: str) -> DataFrame:
     """Per mailbox owner: the alerts of their enabled mailboxes, ready to send.
 
-    One row per owner with at least one alert: n_mailboxes alerted mailboxes,
-    n_alerts alerted messages, and the sorted distinct indicators behind them.
+    One row per owner with at least one alert: the alerted mailboxes and their
+    number, n_alerts alerted messages, and the distinct indicators behind them.
     Mail of disabled or unlisted mailboxes is left out.
     """
     d = detect(spark, root)
     owners = tables(spark, root).mailboxes.where(F.col("enabled")).select("source_mail", "owner_name")
     alerted = alerts_frame(d).join(owners, "source_mail")
-    return alerted.groupBy("owner_name").agg(
+    hits = alerted.select("owner_name", "source_mail", "id", F.explode("indicators").alias("indicator"))
+    return hits.groupBy("owner_name").agg(
+        F.array_sort(F.collect_set("source_mail")).alias("mailboxes"),
         F.count_distinct("source_mail").alias("n_mailboxes"),
-        F.count(F.lit(1)).alias("n_alerts"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("indicators")))).alias("indicators"),
+        F.count_distinct("source_mail", "id").alias("n_alerts"),
+        F.array_sort(F.collect_set("indicator")).alias("indicators"),
     )

@@ -8,7 +8,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.broadcast import bounded_broadcast
 from ..operators.formatted import landing_records
 from ..operators.threats import load_indicators, match_candidates
 from ..schemas import ALERTS
@@ -43,7 +42,7 @@ def lookalike_hosts(spark: SparkSession, root: str) -> DataFrame:
     ik = inds.select("indicator", F.explode(_deletion_keys(F.col("indicator"))).alias("k"))
     hk = hk.select("host", "n_messages", F.col("k.pos").alias("hpos"), F.col("k.key").alias("key"))
     ik = ik.select("indicator", F.col("k.pos").alias("ipos"), F.col("k.key").alias("key"))
-    j = hk.join(bounded_broadcast(ik), "key").where(
+    j = hk.join(ik, "key").where(
         (F.col("hpos") == F.col("ipos")) | (F.col("hpos") == 0) | (F.col("ipos") == 0)
     )
     pairs = j.select("host", "indicator", "n_messages").distinct()
@@ -52,7 +51,7 @@ def lookalike_hosts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Indicators first seen before this time are the ones alerts were already raised for.
-OLD_INDICATORS_BEFORE = dt.datetime(2026, 1, 1, 0, 0, 0)
+OLD_INDICATORS_BEFORE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def rescan_formatted_for_alerts(spark: SparkSession, root: str, out: str | None = None, before: dt.datetime = OLD_INDICATORS_BEFORE) -> DataFrame:
@@ -67,7 +66,7 @@ def rescan_formatted_for_alerts(spark: SparkSession, root: str, out: str | None
 
     formatted = FormattedTable(spark, os.path.join(out, "formatted"))
     formatted.create()
-    formatted.upsert(landing_records(t.landing), 1)
+    formatted.upsert(landing_records(t.landing))
     f = formatted.read()
     cands = f.select("source_mail", "id", F.lit("link").alias("kind"), F.explode_outer("list_url_domains").alias("host")).unionByName(
         f.select("source_mail", "id", F.lit("link").alias("kind"), F.col("domain_name").alias("host"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.patterns import IPV4
 from ..functions.urls import url_host
-from ..operators.broadcast import bounded_broadcast
 from ..operators.links import suffix_rule_keys, with_base_domain
-from .common import linked_messages, mail_records, tables
+from ..operators.records import DEFAULT
+from .common import linked_messages, mail_records, received_messages, sender_records, tables
 
 def _msg():
     return F.struct("source_mail", "id")
@@ -77,7 +77,7 @@ def _top_per_group(counts: DataFrame, group: str, item: str, k: int, out_item: s
 
 def top_base_domains_per_mailbox(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per mailbox, the ``k`` base domains its inbox mail links to most often."""
-    msgs = linked_messages(spark, root)
+    msgs = linked_messages(spark, root, DEFAULT)
     counts = (
         msgs.select("source_mail", "id", F.explode("list_base_domains").alias("base_domain"))
         .groupBy("source_mail", "base_domain")
@@ -88,14 +88,14 @@ def top_base_domains_per_mailbox(spark: SparkSession, root: str, k: int = 10) ->
 
 def top_senders_per_mailbox(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per mailbox, the ``k`` sender addresses that mail it most often."""
-    recs = mail_records(spark, root).select("source_mail", "id", F.lower("email_address").alias("sender"))
+    recs = sender_records(spark, root).select("source_mail", "id", F.lower("email_address").alias("sender"))
     counts = recs.where(F.col("sender") != "").groupBy("source_mail", "sender").agg(F.count_distinct("id").alias("n_messages"))
     return _top_per_group(counts, "source_mail", "sender", k, "email_address")
 
 
 def daily_message_volume(spark: SparkSession, root: str) -> DataFrame:
     """Inbox mail per mailbox and local day, with how much of it carries links."""
-    msgs = linked_messages(spark, root)
+    msgs = received_messages(spark, root)
     n = F.size("list_urls")
     return msgs.groupBy("source_mail", _day().alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -106,7 +106,7 @@ def daily_message_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def link_volume_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Link counts by mailbox and day, with mailbox subtotals and a grand total."""
-    msgs = linked_messages(spark, root).select("source_mail", _day().alias("day"), F.size("list_urls").alias("n"))
+    msgs = received_messages(spark, root).select("source_mail", _day().alias("day"), F.size("list_urls").alias("n"))
     return msgs.rollup("source_mail", "day").agg(
         F.count(F.lit(1)).alias("n_messages"), F.sum("n").cast("bigint").alias("n_urls")
     )
@@ -125,13 +125,13 @@ def new_hosts_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def links_per_message_histogram(spark: SparkSession, root: str) -> DataFrame:
     """How many messages carry each number of links."""
-    msgs = linked_messages(spark, root)
+    msgs = received_messages(spark, root)
     return msgs.groupBy(F.size("list_urls").cast("int").alias("n_urls")).agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 def flatten_blowup_report(spark: SparkSession, root: str, limit: int = 1000) -> DataFrame:
     """Records whose cross-flattened row count would exceed ``limit``."""
-    recs = mail_records(spark, root)
+    recs = mail_records(spark, root, DEFAULT)
     nu = F.size(F.array_distinct("list_urls")).cast("bigint")
     nh = F.size(F.array_distinct("list_url_domains")).cast("bigint")
     nb = F.size(F.array_distinct("list_base_domains")).cast("bigint")
@@ -142,7 +142,7 @@ def flatten_blowup_report(spark: SparkSession, root: str, limit: int = 1000) ->
 
 def display_name_spoofing(spark: SparkSession, root: str) -> DataFrame:
     """Records whose display name shows an address at another domain than the sender's."""
-    recs = mail_records(spark, root)
+    recs = sender_records(spark, root)
     tail = F.regexp_extract("name", r"@([A-Za-z0-9.\-]*)[^@]*$", 1)
     claimed = F.lower(F.regexp_replace(tail, r"\.+$", ""))
     claimed = F.when(F.col("name").contains("@") & (claimed != ""), claimed)
@@ -155,11 +155,11 @@ def display_name_spoofing(spark: SparkSession, root: str) -> DataFrame:
 def sender_link_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Records whose links never point to the sender's own base domain."""
     t = tables(spark, root)
-    recs = mail_records(spark, root, keep=("from_pos",)).where(
+    recs = mail_records(spark, root, DEFAULT, keep=("from_pos",)).where(
         (F.col("domain_name") != "") & (F.size("list_base_domains") > 0)
     )
     rows = recs.select("source_mail", "id", "from_pos", "domain_name", "list_base_domains", F.lower("domain_name").alias("_h"))
-    rules = bounded_broadcast(suffix_rule_keys(t.suffix_rules))
+    rules = suffix_rule_keys(t.suffix_rules)
     based = with_base_domain(rows, ["source_mail", "id", "from_pos"], "_h", rules, out="sender_base")
     return based.where(~F.array_contains("list_base_domains", F.col("sender_base"))).select(
         "source_mail", "id", "domain_name", "sender_base", F.size("list_base_domains").cast("bigint").alias("n_link_bases")
@@ -237,7 +237,7 @@ def unknown_suffix_hosts(spark: SparkSession, root: str) -> DataFrame:
     hm = _host_messages(spark, root).select("source_mail", "id", trimmed.alias("host"))
     hm = hm.where(~F.coalesce(F.col("host").rlike(IPV4), F.lit(False)) & ~F.col("host").contains(":"))
     hosts = hm.groupBy("host").agg(F.count_distinct(F.struct("source_mail", "id")).alias("n_messages"))
-    rules = bounded_broadcast(suffix_rule_keys(t.suffix_rules))
+    rules = suffix_rule_keys(t.suffix_rules)
     based = with_base_domain(hosts, ["host"], "host", rules, matched_col="_matched")
     return based.where(~F.col("_matched")).select("host", "n_messages")
 
@@ -246,13 +246,13 @@ def host_base_domains(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct link host with its base domain."""
     t = tables(spark, root)
     hosts = _host_messages(spark, root).select("host").distinct()
-    rules = bounded_broadcast(suffix_rule_keys(t.suffix_rules))
+    rules = suffix_rule_keys(t.suffix_rules)
     return with_base_domain(hosts, ["host"], "host", rules).select("host", "base_domain")
 
 
 def first_contact_link_senders(spark: SparkSession, root: str) -> DataFrame:
     """First message of each sender to each mailbox, where it already carries links."""
-    recs = mail_records(spark, root, keep=("from_pos", "internal_ms"))
+    recs = sender_records(spark, root, keep=("from_pos", "internal_ms"))
     recs = recs.select("*", F.lower("email_address").alias("sender")).where(F.col("sender") != "")
     first = recs.groupBy("source_mail", "sender").agg(
         F.min(F.struct("internal_ms", "id", "from_pos", "email_recieved_on", F.size("list_urls").alias("n"))).alias("f")
@@ -276,7 +276,7 @@ def approx_distinct_hosts_per_mailbox(spark: SparkSession, root: str) -> DataFra
 
 def approx_distinct_senders_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct sender addresses per local day."""
-    recs = mail_records(spark, root).select(
+    recs = sender_records(spark, root).select(
         F.substring("email_recieved_on", 1, 10).alias("day"), F.lower("email_address").alias("sender")
     )
     return (
@@ -302,7 +302,6 @@ def approx_heavy_hitter_hosts(spark: SparkSession, root: str, share: float = 0.0
     bounded by its share of distinct hosts, spilling if needed); the message
     total is a single scalar.
     """
-    msgs = linked_messages(spark, root)
-    n = msgs.count()
-    counts = msgs.select(F.explode("list_url_domains").alias("host")).groupBy("host").agg(F.count(F.lit(1)).alias("n_messages_est"))
+    n = received_messages(spark, root).count()
+    counts = linked_messages(spark, root).select(F.explode("list_url_domains").alias("host")).groupBy("host").agg(F.count(F.lit(1)).alias("n_messages_est"))
     return counts.where(F.col("n_messages_est") >= F.lit(share * n))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from ..schemas import RECORD, RECORD_COLUMNS
 
 def record_values(records: DataFrame) -> DataFrame:
     """Each record as one JSON object in column ``value``, wire key names kept."""
-    return records.select(F.to_json(F.struct(*RECORD_COLUMNS)).alias("value"))
+    return records.select(F.to_json(F.struct(*RECORD_COLUMNS), {"ignoreNullFields": "false"}).alias("value"))
 
 
 def publish_records(records: DataFrame, target: str, fmt: str = "text", options: dict | None = None) -> None:
@@ -43,20 +41,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def read_table_at(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` when none is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

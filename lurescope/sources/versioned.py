@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.formatted import latest_versions
+from ..operators.formatted import flatten_cross, latest_versions
 from ..schemas import FLATTENED_COLUMNS, FORMATTED, FORMATTED_COLUMNS, FORMATTED_KEYS
+from .sinks import is_missing_path
 
 STORED_FORMATTED = T.StructType(FORMATTED.fields + [T.StructField("offset", T.LongType())])
 VERSION_KEYS = T.StructType(
@@ -37,10 +38,12 @@ def _batch_dir(root: str, part: str, batch_id: int) -> str:
 def _read_all(spark: SparkSession, root: str, part: str, schema: T.StructType, after: int | None = None) -> DataFrame:
     """Rows of every load folder under ``root/part`` (only loads after ``after`` when given)."""
     base = os.path.join(root, part)
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    with_batch = schema if "batch" in schema.fieldNames() else T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     try:
         df = spark.read.schema(with_batch).option("basePath", base).parquet(os.path.join(base, "batch=*"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
     if after is not None:
         df = df.where(F.col("batch") > after)
@@ -55,7 +58,9 @@ def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
     """
     try:
         marks = spark.read.schema("upto_value long").parquet(os.path.join(root, "snapshots", "upto=*", "done"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     return marks.agg(F.max("upto_value")).first()[0]
 
@@ -80,16 +85,27 @@ class FormattedTable:
         """Create the table (an empty first load) if it is missing."""
         try:
             self.spark.read.schema(STORED_FORMATTED).parquet(os.path.join(self.root, "batches", "batch=*")).limit(1).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             self.spark.createDataFrame([], STORED_FORMATTED).write.mode("overwrite").parquet(
                 _batch_dir(self.root, "batches", 0)
             )
 
-    def upsert(self, records: DataFrame, batch_id: int) -> DataFrame:
+    def next_load(self) -> int:
+        """An id above those of all loads that hold rows, for a load that replaces none of them."""
+        numbered = T.StructType(STORED_FORMATTED.fields + [T.StructField("batch", T.LongType())])
+        last = _read_all(self.spark, self.root, "batches", numbered).agg(F.max("batch")).first()[0]
+        return max(last or 0, _latest_snapshot(self.spark, self.root) or 0) + 1
+
+    def upsert(self, records: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store the newest version per key of ``records`` (13 columns + offset) as load ``batch_id``.
 
-        Returns the stored batch rows (the keys this load changed, with their versions).
+        A stream names its micro-batch, so that a repeated one replaces itself;
+        without an id the rows become a load of their own.  Returns the stored
+        batch rows (the keys this load changed, with their versions).
         """
+        batch_id = self.next_load() if batch_id is None else batch_id
         rows = latest_versions(records.select(*FORMATTED_COLUMNS, "offset"))
         path = _batch_dir(self.root, "batches", batch_id)
         rows.write.mode("overwrite").parquet(path)
@@ -111,9 +127,11 @@ class FormattedTable:
     def compact(self, upto: int) -> None:
         """Write the current versions as snapshot ``upto`` (covering loads up to it).
 
-        Readers then skip the loads it covers.  Writing the same snapshot again
-        gives the same content; older folders are left for a retention job.
+        Readers then skip the loads it covers.  A finished snapshot is never
+        written again; older folders are left for a retention job.
         """
+        if (_latest_snapshot(self.spark, self.root) or -1) >= upto:
+            return
         self.versions().write.mode("overwrite").parquet(_snapshot_dir(self.root, upto, "formatted"))
         _mark_done(self.spark, self.root, upto)
 
@@ -131,16 +149,8 @@ class FlattenedTable:
         """Replace the rows of every message in ``changed`` (stored formatted rows with offsets)."""
         keys = changed.select(*FORMATTED_KEYS, "offset")
         keys.write.mode("overwrite").parquet(_batch_dir(self.root, "keys", batch_id))
-        tagged = changed.select(*FORMATTED_COLUMNS, "offset")
-        flat = (
-            tagged.select(*[c for c in FLATTENED_COLUMNS if c not in ("urls", "url_domains", "base_domain")], "offset",
-                          "list_url_domains", "list_base_domains", F.explode("list_urls").alias("urls"))
-        )
-        flat = flat.select("*", F.explode("list_url_domains").alias("url_domains")).drop("list_url_domains")
-        flat = flat.select("*", F.explode("list_base_domains").alias("base_domain")).drop("list_base_domains")
-        flat.select(*FLATTENED_COLUMNS, "offset").distinct().write.mode("overwrite").parquet(
-            _batch_dir(self.root, "rows", batch_id)
-        )
+        flat = flatten_cross(changed, keep=("offset",))
+        flat.write.mode("overwrite").parquet(_batch_dir(self.root, "rows", batch_id))
 
     def _parts(self):
         snap = _latest_snapshot(self.spark, self.root)
@@ -162,6 +172,8 @@ class FlattenedTable:
 
     def compact(self, upto: int) -> None:
         """Write the current rows and versions as snapshot ``upto``; see FormattedTable.compact."""
+        if (_latest_snapshot(self.spark, self.root) or -1) >= upto:
+            return
         latest, _ = self._parts()
         latest.write.mode("overwrite").parquet(_snapshot_dir(self.root, upto, "keys"))
         self._current().write.mode("overwrite").parquet(_snapshot_dir(self.root, upto, "rows"))

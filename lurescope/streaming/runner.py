@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.sinks import is_missing_path
+
 
 def batch_dir(root: str, batch_id: int) -> str:
     """Output folder of one micro-batch; a replayed batch overwrites its own folder."""
@@ -19,7 +21,9 @@ def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema) -> Da
     """Rows written by batches before ``batch_id`` (empty when there are none)."""
     try:
         df = spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
     return df.where(F.col("batch") < batch_id).select(*schema.fieldNames())
 
@@ -28,7 +32,9 @@ def all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Rows written by every batch so far."""
     try:
         return spark.read.parquet(root).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 

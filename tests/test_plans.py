@@ -29,3 +29,25 @@ def test_record_scan_reads_only_needed_fields(spark):
     plan = recs._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "messages" in line][0]
     assert "sizeEstimate" not in scan and "filename" not in scan and "attachmentId" not in scan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.daily_message_volume,
+        reports.link_volume_rollup,
+        reports.links_per_message_histogram,
+        reports.top_senders_per_mailbox,
+        reports.display_name_spoofing,
+        reports.first_contact_link_senders,
+        reports.approx_distinct_senders_per_day,
+    ],
+)
+def test_reports_without_hosts_read_messages_alone(spark, query):
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    assert "messages.parquet" in plan
+    assert "redirect_walks" not in plan and "suffix_rules" not in plan and "redirects.parquet" not in plan
+
+
+def test_host_reports_leave_out_suffix_rules(spark):
+    assert "suffix_rules" not in _plan(reports.top_link_hosts(spark, data_dir("sf0.001")))
