@@ -124,7 +124,7 @@ def grade_chances(model: GradeModel, text: Column) -> Column:
                 words = (value or "").encode().split() or [_EMPTY]
                 repeats = sum(map(bytes.__eq__, words, words[1:]))
                 found.append((sum(map(known.__getitem__, words)) + repeats * known[_REPEAT]) / (len(words) + repeats))
-                if len(known) > 500_000:
+                if len(known) > 150_000:
                     known.clear()
             yield pd.Series(found, dtype=float)
 

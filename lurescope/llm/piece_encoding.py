@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from .texts import over_documents
 
 SPACE = "▁"
-_KEPT_WORDS, _KEPT_LENGTH = 400_000, 40
+_KEPT_WORDS, _KEPT_LENGTH = 150_000, 40
 
 
 class PieceEncoder:

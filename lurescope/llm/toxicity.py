@@ -124,7 +124,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, doc_id: str = "do
                         weight = known[word] = float(sum(own[f] for f in _word_features(word)))
                     total += weight
                 odds[i] = total
-            if len(known) > 500_000:
+            if len(known) > 150_000:
                 known.clear()
             risk = _softplus(odds)
             bad = np.flatnonzero(risk >= -np.log1p(-blame))
