@@ -29,7 +29,8 @@ MAX_REPEATED_PERCENT = 50
 BAND_RANGES = 3.0
 BAND_FLOOR = 0.02
 
-WORDS_AT_ONCE = 1_000_000
+# What a worker turns into characters at a time: different words to count, words to score.
+COUNT_AT_ONCE, SCORE_AT_ONCE = 200_000, 1_000_000
 _CONTEXT = 3
 
 
@@ -70,7 +71,7 @@ def fit_character_model(documents: DataFrame, text: str = "text", shards: int |
         counts = Counter()
         for (value,) in rows:
             counts.update((value or "").encode().split())
-            if len(counts) > WORDS_AT_ONCE:
+            if len(counts) > COUNT_AT_ONCE:
                 yield from blocks(counts)
                 counts.clear()
         if counts:
@@ -127,7 +128,7 @@ def measure_texts(
             row = (key, language, len(words), chars, n_symbols, _duplicate_lines(value), _repeated_words(words))
             held.append((row, own, chars))
             size += len(words)
-            if size > WORDS_AT_ONCE:
+            if size > SCORE_AT_ONCE:
                 yield from scored(numbers, held)
                 numbers, held, size = Numbering(), [], 0
         if numbers:
