@@ -71,29 +71,37 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
     marks = np.array([r["label"] for r in rows])
     if not len(rows) or marks.min() == marks.max():
         return ToxicityModel(np.zeros(FEATURES, np.float32), PRIOR)
-    words = np.concatenate([np.frombuffer(r["words"], np.uint32) for r in rows])
-    lengths = np.concatenate([np.frombuffer(r["lengths"], np.uint32) for r in rows]).astype(np.int64)
-    sentences = np.array([len(r["lengths"]) // 4 for r in rows])
-    size = np.array([len(r["words"]) // 4 for r in rows])
+    lengths = [np.frombuffer(r["lengths"], np.uint32) for r in rows]
+    sentences = np.array([len(n) for n in lengths])
+    first = np.cumsum(sentences) - sentences
     # Words of too few documents, or as common in clean ones, say nothing about toxicity.
-    pairs = np.unique(np.repeat(np.arange(len(rows)), size) << 18 | words)
-    held = np.bincount(pairs & (FEATURES - 1), minlength=FEATURES)
-    guilty = np.bincount(pairs & (FEATURES - 1), marks[pairs >> 18], minlength=FEATURES)
+    # Going document by document keeps the driver's memory near the size of what remains.
+    held, guilty = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
+    for row, mark in zip(rows, marks):
+        present = np.unique(np.frombuffer(row["words"], np.uint32))
+        held[present] += 1
+        guilty[present] += mark
     useful = (held >= MIN_DOCUMENTS) & (guilty > 1.5 * held * marks.mean())
-    sentence = np.repeat(np.arange(len(lengths)), lengths)
-    sentence, words = sentence[useful[words]], words[useful[words]]
+    kept_words, kept_sentences = [], []
+    for row, start, own in zip(rows, first, lengths):
+        words = np.frombuffer(row["words"], np.uint32)
+        keep = useful[words]
+        kept_words.append(words[keep])
+        kept_sentences.append(np.repeat(np.arange(start, start + len(own)), own)[keep])
+    words, sentence = np.concatenate(kept_words), np.concatenate(kept_sentences)
+    total = int(sentences.sum())
+    del rows, kept_words, kept_sentences
     names, words = np.unique(words, return_inverse=True)
-    first = np.cumsum(sentences) - sentences
 
-    shrink = SHRINK / len(rows) ** 0.5
+    shrink = SHRINK / len(marks) ** 0.5
 
     def gradient(point):
-        odds = np.bincount(sentence, point[:-1][words], minlength=len(lengths)) + point[-1]
+        odds = np.bincount(sentence, point[:-1][words], minlength=total) + point[-1]
         clean = np.exp(-np.add.reduceat(_softplus(odds), first))
         blame = np.where(marks > 0, -clean / np.maximum(1 - clean, 1e-12), 1.0)
         slope = np.repeat(blame, sentences) / (1 + np.exp(-odds))
-        by_word = np.bincount(words, slope[sentence], minlength=len(names)) / len(rows)
-        return np.append(by_word + shrink * np.tanh(point[:-1] * 10), slope.sum() / len(rows))
+        by_word = np.bincount(words, slope[sentence], minlength=len(names)) / len(marks)
+        return np.append(by_word + shrink * np.tanh(point[:-1] * 10), slope.sum() / len(marks))
 
     point = minimise(gradient, np.append(np.zeros(len(names)), PRIOR), STEPS, RATE)
     weights = np.zeros(FEATURES, np.float32)
