@@ -122,11 +122,13 @@ def message_facts(messages: DataFrame, nested: bool = False, keep_body: bool = F
 def dedup_messages(facts: DataFrame) -> DataFrame:
     """One row per (source_mail, id), choosing among repeated exports deterministically.
 
+    A usable copy (no ``reason``) goes before a rejected one, whichever other
+    columns are carried, so every job takes a message for good or for rejected alike.
     Hash-partitions on the message key; repeated copies of a message meet in one
     task.  The key is (mailbox, message id), so no group holds more than the
     copies of a single message even when one mailbox holds much of the data.
     """
-    others = [c for c in facts.columns if c not in MESSAGE_KEYS]
+    others = sorted((c for c in facts.columns if c not in MESSAGE_KEYS), key=lambda c: c != "reason")
     picked = facts.groupBy(*MESSAGE_KEYS).agg(F.min(F.struct(*others)).alias("_m"))
     return picked.select(*MESSAGE_KEYS, *[F.col("_m")[c].alias(c) for c in others])
 

@@ -72,7 +72,9 @@ def landing_from_topic(topic_rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_landing(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def stream_landing(
+    spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None, max_files: int | None = None
+) -> DataFrame:
     """The records topic as a stream of landing rows.
 
     ``fmt='kafka'`` subscribes to topic ``source`` (broker settings in
@@ -84,4 +86,4 @@ def stream_landing(spark: SparkSession, source: str, fmt: str = "parquet", optio
     if fmt == "kafka":
         rows = spark.readStream.format("kafka").options(**(options or {})).option("subscribe", source).load()
         return landing_from_topic(rows)
-    return stream_table(spark, source, "landing")
+    return stream_table(spark, source, "landing", max_files)
