@@ -25,11 +25,16 @@ def indicator_of(type_col, value_col):
     return F.when(type_col.isin(INDICATOR_TYPES) & (host != ""), host)
 
 
+def feed_indicators(feed: DataFrame) -> DataFrame:
+    """The lower-case domain indicator of every domain, hostname and url attribute that has one, live or deleted."""
+    named = feed.where(F.col("type").isin(INDICATOR_TYPES))
+    ind = named.select(indicator_of(F.col("type"), F.col("value")).alias("indicator"), "deleted", "first_seen")
+    return ind.where(F.col("indicator").isNotNull())
+
+
 def load_indicators(feed: DataFrame) -> DataFrame:
-    """Distinct lower-case domain indicators from live domain, hostname and url attributes."""
-    live = feed.where((F.col("deleted") == F.lit(False)) & F.col("type").isin(INDICATOR_TYPES))
-    ind = live.select(indicator_of(F.col("type"), F.col("value")).alias("indicator"))
-    return ind.where(F.col("indicator").isNotNull()).distinct()
+    """Distinct indicators of the live attributes."""
+    return feed_indicators(feed).where(~F.col("deleted")).select("indicator").distinct()
 
 
 def normalize_candidate(host):

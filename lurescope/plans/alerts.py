@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ..operators.records import DETECTION, resolve_links, usable_messages
 from ..operators.threats import link_and_sender_candidates, load_indicators, match_candidates, raise_alerts
-from ..schemas import ALERTS, INDICATORS, MATCHES
-from ..sources.sinks import read_if_exists, write_table
+from ..schemas import INDICATORS, MATCHES
+from ..sources.alert_table import AlertTable
+from ..sources.sinks import write_table
 from .common import run_dir, tables
 
 
@@ -32,16 +33,18 @@ class Detection:
     matches: DataFrame
 
 
-def detect(spark: SparkSession, root: str, materialize: bool = False) -> Detection:
-    """Match the usable inbox mail of ``root`` against the feed's indicators.
+def detect(
+    spark: SparkSession, root: str, materialize: bool = False, messages: DataFrame | None = None, indicators: DataFrame | None = None
+) -> Detection:
+    """Match usable inbox mail (by default ``messages`` of ``root``) against indicators (by default the live ones of its feed).
 
     Detection reads nested parts, gives bare www. links a host and parses
     senders leniently; base domains are not used for matching.
     """
     t = tables(spark, root)
-    good, rejected = usable_messages(t.messages, DETECTION, materialize)
+    good, rejected = usable_messages(t.messages if messages is None else messages, DETECTION, materialize)
     checked = resolve_links(good, t.redirects, None, DETECTION)
-    indicators = load_indicators(t.feed)
+    indicators = load_indicators(t.feed) if indicators is None else indicators
     matches = match_candidates(link_and_sender_candidates(checked), indicators)
     return Detection(checked, rejected, indicators, matches)
 
@@ -51,8 +54,8 @@ def raise_phishing_alerts(spark: SparkSession, root: str, out: str | None = None
     belong to a known phishing domain.
 
     Writes the indicators, the matches (kind, host, indicator), the rejected
-    messages, and appends to the alerts table only alerts not raised before.
-    Returns the alerts table.
+    messages, and adds to the alerts table only alerts not in force there.
+    Returns the alerts in force.
     """
     out = run_dir(spark, "alerts", out)
     d = detect(spark, root, materialize=True)
@@ -60,11 +63,9 @@ def raise_phishing_alerts(spark: SparkSession, root: str, out: str | None = None
     write_table(d.rejected, os.path.join(out, "rejected"))
     write_table(d.matches, os.path.join(out, "matches"))
     matches = spark.read.schema(MATCHES).parquet(os.path.join(out, "matches"))
-    alerts_path = os.path.join(out, "alerts")
-    raised = read_if_exists(spark, alerts_path, ALERTS)
-    new = raise_alerts(matches, raised)
-    write_table(new, alerts_path, mode="append")
-    return spark.read.schema(ALERTS).parquet(alerts_path)
+    table = AlertTable(spark, os.path.join(out, "alerts"))
+    table.add(raise_alerts(matches))
+    return table.in_force()
 
 
 def match_indicators(spark: SparkSession, root: str) -> DataFrame:

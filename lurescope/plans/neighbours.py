@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators.formatted import landing_records
 from ..operators.threats import load_indicators, match_candidates
-from ..schemas import ALERTS
-from ..sources.sinks import read_if_exists, write_table
+from ..sources.alert_table import AlertTable
 from .common import linked_messages, run_dir, tables
 
 
@@ -58,7 +57,7 @@ def rescan_formatted_for_alerts(spark: SparkSession, root: str, out: str | None
     """Recheck stored mail against all indicators; alert only messages not alerted before.
 
     Messages matching an indicator first seen before ``before`` count as
-    already raised.  New alerts are appended to the alerts table.
+    already raised.  New alerts are added to the alerts table.
     """
     out = run_dir(spark, "rescan", out)
     t = tables(spark, root)
@@ -82,10 +81,6 @@ def rescan_formatted_for_alerts(spark: SparkSession, root: str, out: str | None
         F.array_sort(F.collect_set("indicator")).alias("indicators"), F.count(F.lit(1)).alias("n_matches")
     )
     cond = alerts["source_mail"].eqNullSafe(already["source_mail"]) & (alerts["id"] == already["id"])
-    new = alerts.join(already, cond, "left_anti")
-    path = os.path.join(out, "alerts")
-    raised = read_if_exists(spark, path, ALERTS)
-    cond2 = new["source_mail"].eqNullSafe(raised["source_mail"]) & (new["id"] == raised["id"])
-    new = new.join(raised, cond2, "left_anti")
-    write_table(new, path, mode="append")
-    return spark.read.schema(ALERTS).parquet(path)
+    table = AlertTable(spark, os.path.join(out, "alerts"))
+    table.add(alerts.join(already, cond, "left_anti"))
+    return table.in_force()

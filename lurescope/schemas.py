@@ -166,6 +166,7 @@ REJECTED = T.StructType(
 
 TABLE_SCHEMAS = {
     "messages": MESSAGE,
+    "recent_messages": MESSAGE,
     "landing": LANDING,
     "redirects": REDIRECTS,
     "suffix_rules": SUFFIX_RULES,

@@ -75,6 +75,18 @@ def _mark_done(spark: SparkSession, root: str, upto: int) -> None:
     )
 
 
+def _next_load(spark: SparkSession, root: str, part: str, schema: T.StructType) -> int:
+    numbered = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    last = _read_all(spark, root, part, numbered).agg(F.max("batch")).first()[0]
+    return max(last or 0, _latest_snapshot(spark, root) or 0) + 1
+
+
+def _write_empty_snapshot(spark: SparkSession, root: str, upto: int, parts: dict[str, T.StructType]) -> None:
+    for part, schema in parts.items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(_snapshot_dir(root, upto, part))
+    _mark_done(spark, root, upto)
+
+
 class FormattedTable:
     """The typed formatted table: one row per (source_mail, id), newest offset wins."""
 
@@ -94,9 +106,14 @@ class FormattedTable:
 
     def next_load(self) -> int:
         """An id above those of all loads that hold rows, for a load that replaces none of them."""
-        numbered = T.StructType(STORED_FORMATTED.fields + [T.StructField("batch", T.LongType())])
-        last = _read_all(self.spark, self.root, "batches", numbered).agg(F.max("batch")).first()[0]
-        return max(last or 0, _latest_snapshot(self.spark, self.root) or 0) + 1
+        return _next_load(self.spark, self.root, "batches", STORED_FORMATTED)
+
+    def reset(self) -> None:
+        """Empty the table: an empty snapshot covers all loads so far.
+
+        For tables kept by batch jobs: a stream that wrote here must start again in a new folder.
+        """
+        _write_empty_snapshot(self.spark, self.root, self.next_load(), {"formatted": STORED_FORMATTED})
 
     def upsert(self, records: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store the newest version per key of ``records`` (13 columns + offset) as load ``batch_id``.
@@ -145,8 +162,17 @@ class FlattenedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def refresh(self, changed: DataFrame, batch_id: int) -> None:
-        """Replace the rows of every message in ``changed`` (stored formatted rows with offsets)."""
+    def reset(self) -> None:
+        """Empty the table; see FormattedTable.reset."""
+        empty = {"keys": VERSION_KEYS, "rows": STORED_FLATTENED}
+        _write_empty_snapshot(self.spark, self.root, _next_load(self.spark, self.root, "keys", VERSION_KEYS), empty)
+
+    def refresh(self, changed: DataFrame, batch_id: int | None = None) -> None:
+        """Replace the rows of every message in ``changed`` (stored formatted rows with offsets).
+
+        Without a micro-batch's id the rows become a load of their own.
+        """
+        batch_id = _next_load(self.spark, self.root, "keys", VERSION_KEYS) if batch_id is None else batch_id
         keys = changed.select(*FORMATTED_KEYS, "offset")
         keys.write.mode("overwrite").parquet(_batch_dir(self.root, "keys", batch_id))
         flat = flatten_cross(changed, keep=("offset",))
