@@ -5,7 +5,7 @@ numbers.  These finds are the seeds: the words around them make lexical
 patterns ("call _ for").  Looser candidates, such as a phone number without its
 country code, are accepted where the patterns around them have proved
 reliable.  Reliability flows back and forth over the graph of patterns and
-instances for a few rounds, all of it in Spark.
+instances until it settles, all of it in Spark.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from ..sources.workspace import Scratch
 from .texts import over_documents
 
 KINDS = ["email", "ip", "card", "phone"]
-ROUNDS = 3
 RELIABLE = 0.6  # what a candidate's patterns must reach on average
+DOUBT = 0.02  # doubtful instances that a pattern gets for each of its own, besides one
+SETTLED = 1e-3  # how far a score may be from its final value
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -126,8 +127,9 @@ def _reliable_candidates(scratch: Scratch, mentions: DataFrame) -> DataFrame:
 
     An edge joins a pattern and an instance for one kind.  Seeds have a fixed
     score: 1 for their own kind, 0 for the others.  A pattern's score is the
-    mean of its instances', with one doubtful instance added; a candidate's is
-    the mean of its patterns'.
+    mean of its instances', with doubtful ones (score 0) added; a candidate's is
+    the mean of its patterns'.  As doubt grows with the pattern, a few stray
+    seeds don't vouch for a crowd of look-alikes.
     """
     kinds = F.when(F.col("seed"), F.array(*map(F.lit, range(len(KINDS))))).otherwise(F.array("kind"))
     edges = scratch.keep(
@@ -136,15 +138,41 @@ def _reliable_candidates(scratch: Scratch, mentions: DataFrame) -> DataFrame:
         .groupBy("kind", "pattern", "instance")
         .agg(F.max("fixed").alias("fixed"))
     )
-    scored = edges.withColumn("score", F.coalesce("fixed", F.lit(0.0)))
-    for _ in range(ROUNDS):
-        patterns = scored.groupBy("kind", "pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"))
-        candidates = (
-            edges.where(F.col("fixed").isNull()).join(patterns, ["kind", "pattern"]).groupBy("kind", "instance").agg(F.avg("trust").alias("found"))
+    patterns = edges.groupBy("kind", "pattern").agg(
+        F.coalesce(F.sum("fixed"), F.lit(0.0)).alias("known"), (1 / (F.count("*") * (1 + DOUBT) + 1)).alias("weight")
+    )
+    links = scratch.keep(edges.where(F.col("fixed").isNull()).drop("fixed").join(patterns, ["kind", "pattern"]))
+    return _settled_scores(scratch, links).where(F.round("found", 3) >= RELIABLE)
+
+
+def _settled_scores(scratch: Scratch, links: DataFrame) -> DataFrame:
+    """``kind, instance, found``: the scores at which all candidates agree with their patterns.
+
+    They solve a symmetric system of linear equations, here by conjugate
+    gradients: passing scores on round by round ends at the same values, but
+    takes ever longer the fewer seeds a pattern has.
+    """
+    state = links.groupBy("kind", "instance").agg(F.count("*").alias("degree"), F.sum(F.col("known") * F.col("weight")).alias("rest"))
+    state = scratch.keep(state.withColumn("found", F.lit(0.0)).withColumn("step", F.lit(0.0)))
+    before = None
+    while True:
+        off = F.col("rest") / F.col("degree")
+        size, most = state.agg(F.sum(F.col("rest") * off), F.max(F.abs(off))).first()
+        # Doubt bounds how far a score can be off, given what its equation lacks.
+        if not most or most * (1 + DOUBT) / DOUBT <= SETTLED:
+            return state.select("kind", "instance", "found")
+        state = state.withColumn("step", off + F.col("step") * (size / before if before else 0.0))
+        passed = links.join(state.select("kind", "instance", "step"), ["kind", "instance"])
+        pulls = passed.groupBy("kind", "pattern").agg((F.sum("step") * F.first("weight")).alias("pull"))
+        back = links.join(pulls, ["kind", "pattern"]).groupBy("kind", "instance").agg(F.sum("pull").alias("back"))
+        change = F.col("degree") * F.col("step") - F.col("back")
+        moved = scratch.keep(state.join(back, ["kind", "instance"]).withColumn("change", change).drop("back"))
+        length = size / moved.agg(F.sum(F.col("step") * F.col("change"))).first()[0]
+        state = moved.select(
+            "kind", "instance", "degree", (F.col("rest") - length * F.col("change")).alias("rest"),
+            (F.col("found") + length * F.col("step")).alias("found"), "step",
         )
-        candidates = scratch.keep(candidates)
-        scored = edges.join(candidates, ["kind", "instance"], "left").withColumn("score", F.coalesce("fixed", "found"))
-    return candidates.where(F.col("found") >= RELIABLE)
+        before = size
 
 
 def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

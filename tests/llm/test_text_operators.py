@@ -109,6 +109,15 @@ def test_context_discovers_and_masks_what_strict_patterns_miss(spark):
     assert masked[0] == masked[50] == "please call [PHONE] now" and masked[51] == rows[-1][1]
 
 
+def test_context_with_few_seeds_counts_and_stray_seeds_do_not(spark):
+    # Made-up phone and order numbers.
+    rows = [(i, f"please call {'+1 ' if i < 40 else ''}(437) 555-{i:04d} now") for i in range(200)]
+    rows += [(1000 + i, f"your order {'+1 ' if i < 3 else ''}(920) 555-{i:04d} shipped") for i in range(200)]
+    rows += [(2000 + i, f"part (811) 555-{i:04d} fits") for i in range(20)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect() if r["found"]} == set(range(40, 200))
+
+
 def test_shards_hold_equal_bytes_though_one_text_fills_a_third(spark):
     rng = random.Random(4)
     rows = [(i, "the same text" * 3 if i % 3 == 0 else prose(rng, rng.randint(0, 30))) for i in range(3000)]
