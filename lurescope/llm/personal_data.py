@@ -29,6 +29,7 @@ _IP = re.compile(r"[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELT_AT = re.compile(r" ?[(\[] ?at ?[)\]] ?([A-Za-z0-9-]+(?:(?:\.| ?[(\[] ?dot ?[)\]] ?)[A-Za-z0-9-]+)+)")
+_SPELT_AT_ENDS = ("at)", "at]", "at )", "at ]")  # every match of _SPELT_AT has one of them
 _NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
 _DIGITS = re.compile(r"[0-9]")
 _CONTEXT = 60  # code points on either side in which the neighbouring words are sought
@@ -80,7 +81,7 @@ def strict_spans(text: str) -> list[Span]:
 
 def loose_spans(text: str, strict: list[Span]) -> list[Span]:
     """Candidates that touch no strict find, once for each kind that they could be."""
-    found = [(0, *span) for span in _emails(text, _SPELT_AT, 0)] if "at)" in text or "at]" in text else []
+    found = [(0, *span) for span in _emails(text, _SPELT_AT, 0)] if any(end in text for end in _SPELT_AT_ENDS) else []
     for m in _NUMBER.finditer(text):
         n = len(_DIGITS.findall(m[0]))
         found += [(kind, *m.span()) for kind, least, most in ((2, 13, 19), (3, 7, 15)) if least <= n <= most]

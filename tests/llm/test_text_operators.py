@@ -99,6 +99,13 @@ def test_strict_personal_data_equals_plain_patterns():
         assert personal_data.strict_spans(text) == plain_spans(text), text
 
 
+@pytest.mark.parametrize("at", ["(at)", "[at]", " (at) ", " [ at ] ", " ( at ) ", "( at]"])
+def test_spelt_out_addresses_are_candidates(at):
+    # Made-up addresses.
+    for address in (f"jo{at}example.com", f"jo{at}example [ dot ] com"):
+        assert personal_data.loose_spans(f"to {address}, please", []) == [(0, 3, 3 + len(address))]
+
+
 def test_context_discovers_and_masks_what_strict_patterns_miss(spark):
     # Made-up phone numbers.
     rows = [(i, f"please call +1 (437) 555-{i:04d} now") for i in range(20)] + [(50, "please call (437) 555-0777 now"), (51, "order 437 555 0777 was sent")]
