@@ -22,6 +22,11 @@ from lurescope.llm.texts import read_table
 from lurescope.sources.workspace import Scratch
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a written ``_number`` for each row, as ids may be null or repeated."""
+    return Scratch(spark, "numbered").keep(docs.withColumn("_number", F.monotonically_increasing_id()))
+
+
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are more likely poor than readable, by the ratings in ``labels``."""
     model = fit_grades(docs, quality_ratings(read_table(spark, folder, "labels")))
@@ -29,21 +34,27 @@ def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs)
-    extra = Scratch(spark, "copies").keep(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near copies: the one with the smallest id, null last."""
+    rows = number_rows(spark, docs)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_number")
+    groups = near_duplicate_groups(rows.select(key.alias("key"), "text"), "key")
+    extra = groups.where("key._number != component_id._number").select("key._number")
+    return rows.join(Scratch(spark, "copies").keep(extra), "_number", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts the kind of each personal identifier in its place."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = mask_personal_data(number_rows(spark, docs), "_number")
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or drops documents so that each source gets its share of words."""
-    copies = mix_sources(docs, share_targets).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id")
+    rows = number_rows(spark, docs)
+    # Row numbers depend on how files are read; what a row holds does not.
+    marked = rows.withColumn("_content", F.xxhash64("doc_id", "text"))
+    copies = mix_sources(marked, share_targets, "_number", spread="_content").where("copies > 0").select("_number", "copies")
+    taken = rows.join(copies, "_number")
     return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

@@ -81,6 +81,7 @@ def mix_sources(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    spread: str | None = None,
 ) -> DataFrame:
     """Per document its words, its source's words and target, its rate and the whole copies to take.
 
@@ -88,12 +89,14 @@ def mix_sources(
     The driver holds one row for each source.  Copies are the rate rounded up
     or down; within groups of documents, from the longest to the shortest,
     each makes up for what rounding gave or took before.  Documents without a
-    word are never taken.  The same rows always give the same copies.
+    word are never taken.  The same rows always give the same copies.  Groups
+    and ties go by a hash of the id, or of the column ``spread`` if it is named.
     """
     scratch = Scratch(documents.sparkSession, "mix")
     trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACES))
     size = F.when(trimmed == "", 0).otherwise(F.regexp_count(trimmed, F.lit(SPACE_PATTERN)) + 1).cast("long")
-    sized = scratch.keep(documents.select(F.col(doc_id).alias("_id"), F.col(source).alias("source"), size.alias("size")))
+    dealt = [F.col(spread).alias("_spread")] if spread else []
+    sized = scratch.keep(documents.select(F.col(doc_id).alias("_id"), F.col(source).alias("source"), size.alias("size"), *dealt))
     lengths = scratch.keep(sized.groupBy("source", "size").agg(F.count("*").alias("n")))
     totals = lengths.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("size"), F.sum("n").alias("n")).collect()
     sizes = {r["source"]: r["size"] for r in totals}
@@ -107,12 +110,13 @@ def mix_sources(
     )
     exponent = F.col("m") * F.col("size") / F.col("mean")
     rate = F.when(F.col("size") == 0, 0.0).otherwise(F.least(F.exp(F.least(exponent, F.lit(50.0))), F.lit(float(MAX_RATE))))
+    hashed = F.col("_spread" if spread else "_id").cast("string")
     rated = (
         sized.join(F.broadcast(table), sized["source"].eqNullSafe(table["_source"]))
         .withColumn("rate", rate)
-        .withColumn("_group", F.pmod(F.xxhash64(F.col("_id").cast("string")), F.col("groups")))
+        .withColumn("_group", F.pmod(F.xxhash64(hashed), F.col("groups")))
     )
-    item = F.struct((-F.col("size")).alias("order"), F.xxhash64(F.col("_id").cast("string"), F.lit(1)).alias("tie"), "_id", "size", "rate")
+    item = F.struct((-F.col("size")).alias("order"), F.xxhash64(hashed, F.lit(1)).alias("tie"), "_id", "size", "rate")
     grouped = rated.groupBy("source", "source_size", "target", "_group").agg(F.array_sort(F.collect_list(item)).alias("items"))
 
     def take(state, item):

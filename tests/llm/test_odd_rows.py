@@ -1,9 +1,12 @@
 """Every operator on nulls, empty and very long texts, repeated rows, empty tables and extra columns."""
 
 import os
+import re
+from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from lurescope.llm import (
     balancing,
     bottom_k,
@@ -66,3 +69,23 @@ def test_empty_tables_give_no_rows(spark, name):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int, grade int")
     assert OPERATORS[name](docs, labels).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_treat_null_and_repeated_ids_like_any_other(spark, tmp_path, name, stage):
+    # Made-up texts and phone numbers.
+    texts = [r[1:5] for r in ROWS] + [(f"please call +1 (437) 555-{i:04d} now", "en", "b", 34) for i in range(20)]
+    texts += [("please call (437) 555-0777 now", "en", "b", 30)] * 2 + [("please call (437) 555-0888 now", "en", "c", 30)] * 2
+    odd = [r[0] for r in ROWS] + [None] * 20 + [8, 8, None, None]
+    labels = [(i * k, q, 0) for k in (1, 100) for i, q in ((1, 0), (2, 0), (4, 1), (6, 1))]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    # The same rows with ids of their own, in the same order.
+    unique = [100 * i if i and i not in odd[:n] else 1000 + n for n, i in enumerate(odd)]
+
+    def contents(ids):
+        docs = spark.createDataFrame([(i, *t) for i, t in zip(ids, texts)], "doc_id long, text string, lang string, source string, n_chars long")
+        # Ids decide which of equally long texts a mix takes: calls count as one text.
+        return Counter(re.sub("555-[0-9]+", "555", str(r)) for r in stage(spark, docs, str(tmp_path)).drop("doc_id").collect())
+
+    found = contents(odd)
+    assert found and found == contents(unique)
