@@ -24,9 +24,10 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# A band reaches this many interquartile ranges beyond the quartiles of its
-# language, and at least this far in log10 perplexity per character.
-BAND_RANGES = 3.0
+# On either side a band reaches beyond the quartile of its language by this many
+# times twice the distance from the median to that quartile, and at least this
+# far in log10 perplexity per character.
+BAND_RANGES = 2.5
 BAND_FLOOR = 0.02
 
 # What a worker turns into characters at a time: different words to count, words to score.
@@ -59,7 +60,10 @@ def _character_pairs(words: list[bytes]):
 
 
 def fit_character_model(documents: DataFrame, text: str = "text", shards: int | None = None) -> PairModel:
-    """Counts the characters of all words of all documents."""
+    """Counts the characters of all words of all documents, each word once for each document.
+
+    So a text that is full of a separator or of the same marks hardly makes them likelier.
+    """
     shards = shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(counts: Counter):
@@ -70,7 +74,7 @@ def fit_character_model(documents: DataFrame, text: str = "text", shards: int |
     def count(rows):
         counts = Counter()
         for (value,) in rows:
-            counts.update((value or "").encode().split())
+            counts.update(set((value or "").encode().split()))
             if len(counts) > COUNT_AT_ONCE:
                 yield from blocks(counts)
                 counts.clear()
@@ -160,12 +164,11 @@ def apply_quality_rules(
         .select("lang", "n_words", "log_perplexity")
         .distinct()
         .groupBy("lang")
-        .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 1000).alias("q"))
-    )
-    reach = F.greatest(BAND_RANGES * (F.col("q")[1] - F.col("q")[0]), F.lit(BAND_FLOOR))
-    bands = quartiles.select(
-        F.col("lang").alias("_lang"), (F.col("q")[0] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper")
+        .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("q"))
     )
+    lowest, middle, highest = (F.col("q")[i] for i in range(3))
+    below, above = (F.greatest(2 * BAND_RANGES * side, F.lit(BAND_FLOOR)) for side in (middle - lowest, highest - middle))
+    bands = quartiles.select(F.col("lang").alias("_lang"), (lowest - below).alias("lower"), (highest + above).alias("upper"))
     within = F.coalesce(F.col("log_perplexity").between(F.col("lower"), F.col("upper")), F.lit(False))
     # One band per language: a few hundred rows.
     return (

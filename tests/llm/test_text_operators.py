@@ -73,6 +73,16 @@ def test_quality_rules_count_and_reject_what_does_not_read_like_the_language(spa
     assert counts == [7, 8, 1, 1, 6, True]
 
 
+def test_quality_rules_reject_separators_that_recur_in_the_collection(spark):
+    # Made-up texts, some with bars between words.
+    rng = random.Random(5)
+    good = [" ".join("".join(rng.choices(["th", "er", "on", "an", "re", "in", "at"], k=rng.randint(1, 4))) for _ in range(150)) for _ in range(200)]
+    texts = good + [t.replace(" ", " | ") for t in good[:40]]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in perplexity_rules.apply_quality_rules(docs).collect() if r["kept"]}
+    assert max(kept) < 200 and len(kept) >= 196
+
+
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
