@@ -12,6 +12,7 @@ from .bottom_k import fingerprint_text, resemblance, with_edited_neighbour
 from .graded_quality import fit_grades, score_grades
 from .histogram_sort import shard_by_bytes
 from .language_model import fit_language_model, score_texts
+from .mixture_packing import pack_documents
 from .perplexity_rules import apply_quality_rules
 from .personal_data import KINDS, find_personal_data, span_text
 from .piece_encoding import encoding_digests
@@ -111,3 +112,16 @@ def mix_text_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"), share_targets, "doc_id").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "rate"
     )
+
+
+def pack_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into pieces of 2048-token sequences, all mixed like the whole table.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = pack_documents(read_table(spark, folder, "documents"), rank_file)
+    return packed.select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"), F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset", "source",
+    )
