@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+from array import array
 from functools import cache
 
 import ahocorasick
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame
 from .texts import over_documents
 
 SPACE = "▁"
-_KEPT_WORDS, _KEPT_LENGTH = 150_000, 40
+_KEPT_WORDS, _KEPT_LENGTH, _KEPT_PAIRS = 150_000, 40, 300_000
+_CODES = 1 << 21  # more than there are ids and code points
+_NEVER = float("-inf")
 
 
 class PieceEncoder:
@@ -36,7 +39,8 @@ class PieceEncoder:
             for i in range(self.model.get_piece_size())
             if not (self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unknown(i))
         ]
-        self.pieces = {self.model.id_to_piece(i): i for i in plain}
+        self.names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.pieces = {self.names[i]: i for i in plain}
         self.scores = {p: self.model.get_score(i) for p, i in self.pieces.items()}
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.begin, self.end = self.model.bos_id(), self.model.eos_id()
@@ -45,16 +49,31 @@ class PieceEncoder:
             raise ValueError("only models without text normalisation, whose pieces don't cross words or lines, are supported")
         # Pieces that merging never builds can't be part of any encoding.
         self.automaton = ahocorasick.Automaton()
-        for piece in self.pieces:
+        self.lengths = [0] * len(self.names)
+        for piece, i in self.pieces.items():
             if len(piece) == 1 or SPACE * 2 not in piece and self._merged(piece) == [piece]:
-                self.automaton.add_word(piece, len(piece))
+                self.automaton.add_word(piece, (i, len(piece)))
+                self.lengths[i] = len(piece)
         self.automaton.make_automaton()
-        self._apart: dict[tuple[str, str], bool] = {}
+        # For each piece the next shorter one that begins alike, or None.
+        self.shorter: list[int | None] = [None] * len(self.names)
+        for piece, i in self.pieces.items():
+            begins = (self.pieces.get(piece[:n]) for n in range(len(piece) - 1, 0, -1))
+            self.shorter[i] = next((j for j in begins if j is not None and self.lengths[j]), None)
+        self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
         """The pieces that are left when the best-ranked neighbours, leftmost first, merge until none can."""
         parts: list[str | None] = list(text)
+        if len(parts) <= 32:  # too few to keep in order
+            while True:
+                ranked = [self.scores.get(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+                best = max(ranked, default=_NEVER)
+                if best == _NEVER:
+                    return parts
+                i = ranked.index(best)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         heap: list[tuple[float, int, str]] = []
 
@@ -79,67 +98,79 @@ class PieceEncoder:
             offer(left)
         return [p for p in parts if p is not None]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        found = self._apart.get((left, right))
-        if found is None:
-            if len(self._apart) > _KEPT_WORDS:
-                self._apart.clear()
-            found = self._apart[left, right] = self._merged(left + right) == [left, right]
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the joint text of two pieces afresh gives the same two; characters without a piece never merge."""
+        if len(self._apart) > _KEPT_PAIRS:
+            self._apart.clear()
+        found = left < 0 or right < 0
+        if not found:
+            pair = [self.names[left], self.names[right]]
+            found = self._merged("".join(pair)) == pair
+        self._apart[left * _CODES + right] = found
         return found
 
-    def _split(self, text: str) -> list[str]:
-        """The encoding of a text by backtracking."""
-        ends: list[list[int]] = [[] for _ in text]  # of the pieces that start at a position, ascending
-        for last, length in self.automaton.iter(text):
-            ends[last - length + 1].append(last + 1)
-        for start, own in enumerate(ends):
-            if not own:
-                own.append(start + 1)  # a character without a piece stands alone
-        open_ends = bytearray(b"\x01") * (len(text) + 1)
-        chosen: list[tuple[int, int, int]] = []  # start, end, place among the ends of the start
-        start, place = 0, len(ends[0]) - 1
+    def _split(self, text: str) -> list[int]:
+        """The encoding of a text by backtracking, as ids; ``-1 - code point`` stands for a character without a piece."""
+        longest: list[int | None] = [None] * len(text)
+        for last, (piece, length) in self.automaton.iter(text):
+            longest[last - length + 1] = piece  # matches come by their ends, so the longest is last
+        if None in longest:
+            longest = [-1 - ord(c) if i is None else i for i, c in zip(longest, text)]
+        lengths, shorter, apart = self.lengths, self.shorter, self._apart
+        failed = bytearray(len(text) + 1)
+        chosen: list[int] = []
+        start, left, piece = 0, None, longest[0]
         while True:
-            while place >= 0:
-                end = ends[start][place]
-                if open_ends[end] and (not chosen or self._stay_apart(text[chosen[-1][0] : start], text[start:end])):
-                    break
-                place -= 1
-            if place < 0:
-                open_ends[start] = 0
-                start, _, place = chosen.pop()
-                place -= 1
+            end = start + (lengths[piece] if piece >= 0 else 1)
+            fits = not failed[end]
+            if fits and left is not None:
+                fits = apart.get(left * _CODES + piece)
+                if fits is None:
+                    fits = self._stay_apart(left, piece)
+            if fits:
+                chosen.append(piece)
+                if end == len(text):
+                    return chosen
+                start, left, piece = end, piece, longest[end]
                 continue
-            chosen.append((start, end, place))
-            if end == len(text):
-                return [text[a:b] for a, b, _ in chosen]
-            start, place = end, len(ends[end]) - 1
+            piece = shorter[piece] if piece >= 0 else None
+            while piece is None:
+                failed[start] = 1
+                last = chosen.pop()
+                start -= lengths[last] if last >= 0 else 1
+                left = chosen[-1] if chosen else None
+                piece = shorter[last] if last >= 0 else None
 
     def _ids(self, text: str) -> bytes:
         """Ids, as little-endian 32-bit numbers, of a word with the spaces before it."""
         # Pieces of several spaces share one rank, which only merging itself can settle.
-        pieces = self._merged(text) if SPACE * 2 in text else self._split(text)
-        ids: list[int] = []
-        for piece in pieces:
-            if piece in self.pieces:
-                ids.append(self.pieces[piece])
-            else:
-                ids += [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, "<u4").tobytes()
+        if SPACE * 2 in text:
+            ids = [self.pieces.get(p, -1 - ord(p[0])) for p in self._merged(text)]
+        else:
+            ids = self._split(text)
+        if min(ids) < 0:
+            ids = [b for i in ids for b in ([i] if i >= 0 else [self.bytes[c] for c in chr(-1 - i).encode()])]
+        return array("I", ids).tobytes()
+
+    def _word(self, part: str) -> bytes:
+        """Ids of a word that may have become known since it was looked up."""
+        ids = self._known.get(part)
+        if ids is None:
+            ids = self._ids(part)
+            if len(part) <= _KEPT_LENGTH:
+                if len(self._known) > _KEPT_WORDS:
+                    self._known.clear()
+                self._known[part] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """All ids with the begin and end ids, as little-endian 32-bit numbers; null counts as empty."""
         found = [np.array([self.begin], "<u4").tobytes()]
         if text:
-            known = self._known
-            for part in re.findall(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", SPACE + text.replace(" ", SPACE)):
-                ids = known.get(part)
-                if ids is None:
-                    ids = self._ids(part)
-                    if len(part) <= _KEPT_LENGTH:
-                        if len(known) > _KEPT_WORDS:
-                            known.clear()
-                        known[part] = ids
-                found.append(ids)
+            parts = re.findall(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", SPACE + text.replace(" ", SPACE))
+            found += map(self._known.get, parts)
+            if None in found:
+                found[1:] = [self._word(part) if ids is None else ids for part, ids in zip(parts, found[1:])]
         found.append(np.array([self.end], "<u4").tobytes())
         return b"".join(found)
 
