@@ -26,6 +26,7 @@ from .texts import over_documents
 
 WINDOW, PACKET = 2048, 256
 MOST_QUEUES = 1000  # smaller sources share the last queue
+MOST_BROADCAST = 500_000  # rows
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = "<|endoftext|>"
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
@@ -164,6 +165,9 @@ def pack_documents(
         totals[r["queue"]] = r["n"]
     earlier = Window.partitionBy("queue").orderBy("part", "name").rowsBetween(Window.unboundedPreceding, -1)
     begins = queued.select(F.col("part").alias("_part"), F.col("name").alias("_name"), "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+    # One short row for each part and source: held by every worker up to a size, joined by shuffling beyond it.
+    if sums.count() <= MOST_BROADCAST:
+        begins = F.broadcast(begins)
     placed = stored.join(begins, (F.col("part") == F.col("_part")) & F.col("name").eqNullSafe(F.col("_name")))
 
     def cut(rows):
