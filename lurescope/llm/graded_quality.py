@@ -12,12 +12,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .fitting import feature, labelled_sample, minimise
-from .texts import over_documents
+from .texts import in_slices, over_documents
 
 FEATURES = 1 << 16
 SAMPLE = 12_000  # rated documents to learn from, at most
@@ -115,18 +115,18 @@ def grade_chances(model: GradeModel, text: Column) -> Column:
             self[word] = weight = float(sum(model.weights[f] for f in _features(word)))
             return weight
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Weights()
         for texts in batches:
             found = []
-            for value in texts:
+            for value in in_slices(texts):
                 words = (value or "").encode().split() or [_EMPTY]
                 repeats = sum(map(bytes.__eq__, words, words[1:]))
                 found.append((sum(map(known.__getitem__, words)) + repeats * known[_REPEAT]) / (len(words) + repeats))
                 if len(known) > 150_000:
                     known.clear()
-            yield pd.Series(found, dtype=float)
+            yield pa.array(found, pa.float64())
 
     scale = F.transform(F.array(score(text)), lambda s: F.array(*[1 / (1 + F.exp(F.lit(t) - s)) for t in model.thresholds]))
     return scale[0]

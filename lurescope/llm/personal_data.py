@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.workspace import Scratch
-from .texts import over_documents
+from .texts import in_slices, over_documents
 
 KINDS = ["email", "ip", "card", "phone"]
 RELIABLE = 0.6  # what a candidate's patterns must reach on average
@@ -25,7 +26,7 @@ SETTLED = 1e-3  # how far a score may be from its final value
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELT_AT = re.compile(r" ?[(\[] ?at ?[)\]] ?([A-Za-z0-9-]+(?:(?:\.| ?[(\[] ?dot ?[)\]] ?)[A-Za-z0-9-]+)+)")
@@ -212,9 +213,9 @@ def mask_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
     added = scratch.keep(added.select(F.col(doc_id).alias("_masked_id"), span_text(F.col("found")).alias("_masked_spans")))
     joined = documents.join(added, documents[doc_id].eqNullSafe(added["_masked_id"]), "left").drop("_masked_id")
 
-    @F.pandas_udf("string")
-    def masked(texts, found):
-        return texts.combine(found, _masked)
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array((_masked(*both) for both in in_slices(texts, found)), pa.string())
 
     return joined.withColumn(text, masked(text, "_masked_spans")).drop("_masked_spans")
 

@@ -185,12 +185,17 @@ def encoder(model_file: str) -> PieceEncoder:
 
 
 def encode_documents(documents: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, token_ids`` of whole texts, begin and end ids included; a null text counts as empty."""
+    """``doc_id, token_ids`` of whole texts, begin and end ids included; a null text counts as empty.
+
+    Copies that follow each other are encoded once.
+    """
 
     def rows(documents):
-        own = encoder(model_file)
+        own, last, ids = encoder(model_file), None, None
         for value, key in documents:
-            yield key, np.frombuffer(own.encode(value), "<u4").astype(np.int32).tolist()
+            if ids is None or value != last:
+                last, ids = value, np.frombuffer(own.encode(value), "<i4")
+            yield key, ids
 
     return over_documents(documents, [text, doc_id], f"`{doc_id}` {dict(documents.dtypes)[doc_id]}, token_ids array<int>", rows)
 

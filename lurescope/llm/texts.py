@@ -36,6 +36,13 @@ class Numbering(dict):
         return number
 
 
+def in_slices(*columns: pa.Array) -> Iterator:
+    """The values of Arrow columns as Python ones, of which few exist at a time; tuples for several columns."""
+    for start in range(0, len(columns[0]), 256):
+        lists = [c.slice(start, 256).to_pylist() for c in columns]
+        yield from zip(*lists) if len(lists) > 1 else lists[0]
+
+
 def over_documents(
     df: DataFrame,
     columns: list[str],

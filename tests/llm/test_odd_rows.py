@@ -89,3 +89,22 @@ def test_stages_treat_null_and_repeated_ids_like_any_other(spark, tmp_path, name
 
     found = contents(odd)
     assert found and found == contents(unique)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_stages_pass_other_columns_on_whatever_their_names(spark, tmp_path, name, stage):
+    spark.createDataFrame([(4, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    extra = ["copies", "_number", "size", "place", "row", "key", "content", "_id", "a.b"]
+    rows = [(i, f"text {i} " + "of its own words " * i, "en", "a", 0, *[f"{c} {i}" for c in extra]) for i in range(20)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{c}` string" for c in extra)
+    docs = spark.createDataFrame(rows, schema)
+    found = stage(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    kept = found.collect()
+    assert kept and all(tuple(r)[5:] == rows[r["doc_id"]][5:] for r in kept)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_take_empty_tables(spark, tmp_path, name, stage):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert stage(spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).collect() == []

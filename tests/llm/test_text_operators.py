@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -109,6 +110,13 @@ def test_strict_personal_data_equals_plain_patterns():
         assert personal_data.strict_spans(text) == plain_spans(text), text
 
 
+def test_long_runs_of_digits_take_no_longer_than_other_text():
+    start = time.process_time()
+    for text in ("7" * 1_000_000, "7." * 500_000, "7-" * 500_000, "+7 " * 300_000):
+        personal_data.loose_spans(text, personal_data.strict_spans(text))
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("at", ["(at)", "[at]", " (at) ", " [ at ] ", " ( at ) ", "( at]"])
 def test_spelt_out_addresses_are_candidates(at):
     # Made-up addresses.
