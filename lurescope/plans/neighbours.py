@@ -8,10 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.formatted import landing_records
 from ..operators.threats import load_indicators, match_candidates
 from ..sources.alert_table import AlertTable
 from .common import linked_messages, run_dir, tables
+from .tables import load_formatted
 
 
 def _deletion_keys(s: Column) -> Column:
@@ -61,12 +61,7 @@ def rescan_formatted_for_alerts(spark: SparkSession, root: str, out: str | None
     """
     out = run_dir(spark, "rescan", out)
     t = tables(spark, root)
-    from ..sources.versioned import FormattedTable
-
-    formatted = FormattedTable(spark, os.path.join(out, "formatted"))
-    formatted.create()
-    formatted.upsert(landing_records(t.landing))
-    f = formatted.read()
+    f = load_formatted(spark, root, out).read()
     cands = f.select("source_mail", "id", F.lit("link").alias("kind"), F.explode_outer("list_url_domains").alias("host")).unionByName(
         f.select("source_mail", "id", F.lit("link").alias("kind"), F.col("domain_name").alias("host"))
     )

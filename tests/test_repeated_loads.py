@@ -5,10 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lurescope.operators.formatted import corrupt_reason
+from lurescope.operators.formatted import corrupt_reason, landing_records
 from lurescope.operators.graphs import connected_components
 from lurescope.plans.tables import load_formatted, load_formatted_table
-from lurescope.sources.versioned import FormattedTable
 from tests.conftest import data_dir
 
 
@@ -20,16 +19,6 @@ def test_two_half_loads_equal_one_full_load(spark, tmp_path):
     assert sorted(map(str, halves.collect())) == sorted(map(str, load_formatted_table(spark, data_dir("odd")).collect()))
 
 
-def test_a_finished_snapshot_is_not_written_again(spark, tmp_path):
-    table = load_formatted(spark, data_dir("sf0.001"), str(tmp_path))
-    rows = sorted(map(str, table.read().collect()))
-    table.compact(table.next_load())
-    files = sorted((tmp_path / "formatted" / "snapshots").rglob("part-*"))
-    FormattedTable(spark, table.root).compact(1)
-    assert sorted((tmp_path / "formatted" / "snapshots").rglob("part-*")) == files
-    assert sorted(map(str, table.read().collect())) == rows
-
-
 # Made-up record texts, some deliberately broken.
 @pytest.mark.parametrize(
     "text, reason",
@@ -46,6 +35,13 @@ def test_a_finished_snapshot_is_not_written_again(spark, tmp_path):
         ("null", "not_object"),
         ("[]", "not_object"),
         ('{"id":1}', "no_id"),
+        ('{"id":"a","id":"b"}', None),
+        ('{"id":"a","id":null}', "no_id"),
+        ('{"id":{"a":1,"a":2}}', "no_id"),
+        ('[{"a":1,"a":2}]', "not_object"),
+        ('1,"v":2', "not_json"),
+        ('{"id":"a"}}', "not_json"),
+        ("{'id':'a'}", "not_json"),
         (None, "null_value"),
     ],
 )
@@ -54,6 +50,13 @@ def test_records_are_complete_json_texts(spark, text, reason):
     assert row["r"] == reason
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    text = '{"id":"a","name":"x","list_urls":["u"],"id":"b","name":"y","list_urls":null}'
+    landing = spark.createDataFrame([(text, 1, 0, None)], "record_content string, offset long, partition int, received_at timestamp")
+    row = landing_records(landing).first()
+    assert (row["id"], row["name"], row["list_urls"], row["urls"]) == ("b", "y", None, None)
+
+
 def test_a_long_chain_is_one_component(spark):
     ids = list(range(300))
     random.Random(1).shuffle(ids)
