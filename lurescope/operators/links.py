@@ -12,67 +12,48 @@ from ..sources.workspace import checkpoint_root, materialize
 OUTCOMES = ["resolved", "dead", "failed", "cycle", "too_long"]
 
 
-def redirect_walks(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> DataFrame:
-    """For every ``url`` of the redirect table, the nodes its walk visits.
-
-    Returns ``url, steps, end``: ``steps`` are the next nodes of the walk (at
-    most ``max_hops + 1``) and ``end`` says why the walk stopped after them:
-    ``open`` (the last node continues, or the list was capped), ``none`` (the
-    last node has no row) or ``null`` (the last node's fetch failed).
-
-    Each url has at most one row, so the walk from a url is a path in a
-    functional graph.  Walks are built by pointer doubling: level m holds up to
-    m steps per url, and level 2m joins each open walk with the level-m walk of
-    its last node.  Five self-joins reach 32 steps, whatever the chain shapes.
+def redirect_walks(first: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> DataFrame:
+    """For every ``node`` of ``first``, the nodes that its walk visits.
+
+    ``first`` has the first step of each walk, and the result up to
+    ``max_hops + 1``: ``steps`` are node numbers and ``end`` says why the walk
+    stopped after them: ``open`` (the last node continues, or the list was
+    capped), ``none`` (the last node has no row) or ``null`` (the last node's
+    fetch failed).
+
+    Each node has at most one next one, so a walk is a path in a functional
+    graph.  Walks are built by pointer doubling: level m holds up to m steps per
+    node, and level 2m joins each open walk with the level-m walk of its last
+    node.  Five self-joins reach 32 steps, whatever the chain shapes.
     Every third level and the last are written to the session's checkpoint
     folder, which keeps the plan small (a level is used twice by the next) and
     lets a lost executor recompute from the last written level.
     """
-    checkpoint_root(redirects.sparkSession)
     cap = max_hops + 1
-    edges = redirects.select("url", "location")
-    kinds = edges.select(
-        F.col("url").alias("_node"), F.when(F.col("location").isNull(), "null").otherwise("open").alias("_kind")
-    )
-    level1 = (
-        edges.join(kinds, F.col("location") == F.col("_node"), "left")
-        .select(
-            "url",
-            F.when(F.col("location").isNull(), F.array().cast("array<string>"))
-            .otherwise(F.array("location"))
-            .alias("steps"),
-            F.when(F.col("location").isNull(), "null").otherwise(F.coalesce("_kind", F.lit("none"))).alias("end"),
-        )
-    )
-    level, m, depth = level1, 1, 0
+    level, m, depth = first, 1, 0
     while m < cap:
-        nxt = level.select(F.col("url").alias("_u"), F.col("steps").alias("_s"), F.col("end").alias("_e"))
+        nxt = level.select(F.col("node").alias("_n"), F.col("steps").alias("_s"), F.col("end").alias("_e"))
         grow = (F.col("end") == "open") & (F.size("steps") < cap)
-        joined = level.join(nxt, grow & (F.try_element_at("steps", F.lit(-1)) == F.col("_u")), "left")
+        joined = level.join(nxt, grow & (F.try_element_at("steps", F.lit(-1)) == F.col("_n")), "left")
         level = joined.select(
-            "url",
-            F.when(F.col("_u").isNotNull(), F.slice(F.concat("steps", "_s"), 1, cap)).otherwise(F.col("steps")).alias(
-                "steps"
-            ),
-            F.when(F.col("_u").isNotNull(), F.col("_e")).otherwise(F.col("end")).alias("end"),
+            "node",
+            F.when(F.col("_n").isNotNull(), F.slice(F.concat("steps", "_s"), 1, cap)).otherwise(F.col("steps")).alias("steps"),
+            F.when(F.col("_n").isNotNull(), F.col("_e")).otherwise(F.col("end")).alias("end"),
         )
         m *= 2
         depth += 1
-        # A level is read twice by the next one, so the plan doubles per level;
-        # writing every third level (8 steps) and the last keeps it small with
-        # few jobs.
+        # Writing every third level (8 steps) and the last keeps the plan small with few jobs.
         if depth % 3 == 0 or m >= cap:
             level = materialize(level, "redirect_walks")
     return level
 
 
 def walk_outcome(start: Column, steps: Column, end: Column, max_hops: int = MAX_REDIRECT_HOPS) -> Column:
-    """Struct ``final_url, hops, outcome`` of a walk from ``start``.
+    """Struct ``last, hops, outcome`` of a walk from ``start``; ``last`` is where it ended, null if nowhere.
 
     Rules, in the order a walk meets them: a node without a row ends it
-    (``resolved`` after at least one hop, else ``dead``); a row whose location
-    is NULL gives ``failed``; a location already visited gives ``cycle``; more
-    than ``max_hops`` hops give ``too_long``.  Only a resolved walk moves the URL.
+    (``resolved``); a row whose location is NULL gives ``failed``; a location
+    already visited gives ``cycle``; more than ``max_hops`` hops give ``too_long``.
     """
     walk = F.concat(F.array(start), steps)
     k = F.size(walk) - 1
@@ -84,41 +65,54 @@ def walk_outcome(start: Column, steps: Column, end: Column, max_hops: int = MAX_
     closed = (end != "open") & (k <= max_hops)
     outcome = (
         F.when(first_revisit.isNotNull() & (first_revisit <= max_hops + 1), F.lit("cycle"))
-        .when(closed & (end == "none") & (k >= 1), F.lit("resolved"))
-        .when(closed & (end == "none"), F.lit("dead"))
+        .when(closed & (end == "none"), F.lit("resolved"))
         .when(closed & (end == "null"), F.lit("failed"))
         .otherwise(F.lit("too_long"))
     )
-    resolved = outcome == "resolved"
     return F.struct(
-        F.when(resolved, F.element_at(walk, -1)).otherwise(start).alias("final_url"),
-        F.when(resolved, k).cast("int").alias("hops"),
+        F.when(outcome.isin("resolved", "failed"), F.element_at(walk, -1)).alias("last"),
+        F.when(outcome == "resolved", k).cast("int").alias("hops"),
         outcome.alias("outcome"),
     )
 
 
-def resolve_redirect_chains(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> DataFrame:
-    """``url, final_url, hops, outcome`` for every url of the redirect table."""
-    walks = redirect_walks(redirects, max_hops)
-    return walks.select("url", walk_outcome(F.col("url"), F.col("steps"), F.col("end"), max_hops).alias("o")).select(
-        "url", "o.final_url", "o.hops", "o.outcome"
+def redirect_ends(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> DataFrame:
+    """``url, last_url, hops, outcome``: where the walk from every url of the redirect table ends, and how.
+
+    Walks run over numbers, not texts: a row has its own, and a location without
+    a row the negative one of the row that leads there, as no walk goes further.
+    """
+    checkpoint_root(redirects.sparkSession)
+    rows = materialize(redirects.select("url", "location").withColumn("node", F.monotonically_increasing_id()), "redirect_nodes")
+    following = rows.select(
+        F.col("url").alias("_to"), F.col("node").alias("_next"), F.when(F.col("location").isNull(), "null").otherwise("open").alias("_kind")
+    )
+    failed = F.col("location").isNull()
+    first = rows.join(following, F.col("location") == F.col("_to"), "left").select(
+        "node",
+        F.when(failed, F.array().cast("array<bigint>")).otherwise(F.array(F.coalesce("_next", -1 - F.col("node")))).alias("steps"),
+        F.when(failed, "null").otherwise(F.coalesce("_kind", F.lit("none"))).alias("end"),
     )
+    ended = redirect_walks(first, max_hops).select("node", walk_outcome(F.col("node"), F.col("steps"), F.col("end"), max_hops).alias("o"))
+    lasts = rows.select(F.col("node").alias("_last"), F.col("url").alias("_url"), F.col("location").alias("_location"))
+    own = F.when(F.col("o.last") < 0, -1 - F.col("o.last")).otherwise(F.col("o.last"))
+    named = ended.join(lasts, own == F.col("_last"), "left").select(
+        "node", F.when(F.col("o.last") < 0, F.col("_location")).otherwise(F.col("_url")).alias("last_url"), "o.hops", "o.outcome"
+    )
+    return rows.join(named, "node").select("url", "last_url", "hops", "outcome")
 
 
-def resolve_urls(urls: DataFrame, redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> DataFrame:
-    """Walk outcome for each distinct value of column ``url`` in ``urls``.
+def resolve_redirect_chains(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> DataFrame:
+    """``url, final_url, hops, outcome`` for every url of the redirect table; only a resolved walk moves the URL."""
+    final = F.when(F.col("outcome") == "resolved", F.col("last_url")).otherwise(F.col("url"))
+    return redirect_ends(redirects, max_hops).select("url", final.alias("final_url"), "hops", "outcome")
 
-    URLs without a redirect row end at once (``dead``).
-    """
-    walks = redirect_walks(redirects, max_hops).withColumnRenamed("url", "_start")
-    starts = urls.select("url").distinct()
-    joined = starts.join(walks, starts["url"] == walks["_start"], "left")
-    return joined.select(
-        "url",
-        walk_outcome(
-            F.col("url"), F.coalesce("steps", F.array().cast("array<string>")), F.coalesce("end", F.lit("none")), max_hops
-        ).alias("o"),
-    ).select("url", "o.final_url", "o.hops", "o.outcome")
+
+def resolve_urls(urls: DataFrame, redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> DataFrame:
+    """Walk outcome for each distinct value of column ``url`` in ``urls``; those without a redirect row are ``dead``."""
+    chains = resolve_redirect_chains(redirects, max_hops)
+    joined = urls.select("url").distinct().join(chains, "url", "left")
+    return joined.select("url", F.coalesce("final_url", "url").alias("final_url"), "hops", F.coalesce("outcome", F.lit("dead")).alias("outcome"))
 
 
 def resolved_targets(redirects: DataFrame, max_hops: int = MAX_REDIRECT_HOPS) -> DataFrame:
@@ -225,3 +219,13 @@ def with_base_domain(
     if matched_col:
         result = result.withColumn(matched_col, F.col("_best").isNotNull())
     return result.drop("_best")
+
+
+def join_base_domains(df: DataFrame, host: str, rule_keys: DataFrame, out: str = "base_domain") -> DataFrame:
+    """Adds the base domain of column ``host``, worked out once for each distinct host.
+
+    ``df`` is read twice, so it should be stored or cheap to compute.
+    """
+    hosts = df.select(F.col(host).alias("_host")).where("_host IS NOT NULL").distinct()
+    based = with_base_domain(hosts, ["_host"], "_host", rule_keys, out)
+    return df.join(based, df[host] == based["_host"], "left").drop("_host")

@@ -16,7 +16,7 @@ from ..functions.senders import is_bad_from
 from ..functions.text import base64url_is_valid, decode_base64url
 from ..functions.times import epoch_millis, is_valid_epoch_text, local_time_text
 from ..functions.urls import extract_urls
-from ..schemas import PART_DEPTH
+from ..schemas import part_levels
 
 MESSAGE_KEYS = ["source_mail", "id"]
 
@@ -39,28 +39,28 @@ def _text_part(p: Column) -> Column:
     return F.struct(p["mimeType"].alias("mime"), p["body"]["data"].alias("data"))
 
 
-def _nested_parts(parts: Column, level: int) -> Column:
-    """Depth-first list of (mime, data) for ``parts`` and all their descendants."""
-    if level >= PART_DEPTH:
+def _nested_parts(parts: Column, levels: int) -> Column:
+    """Depth-first list of (mime, data) for ``parts`` and their descendants, ``levels`` in all."""
+    if levels <= 1:
         return F.coalesce(F.transform(parts, _text_part), F.array())
 
     def one(p: Column) -> Column:
-        return F.concat(F.array(_text_part(p)), _nested_parts(p["parts"], level + 1))
+        return F.concat(F.array(_text_part(p)), _nested_parts(p["parts"], levels - 1))
 
     return F.coalesce(F.flatten(F.transform(parts, one)), F.array())
 
 
-def body_part_data(payload: Column, nested: bool = False) -> Column:
+def body_part_data(payload: Column, levels: int = 1) -> Column:
     """Encoded data of the body parts that are read for links, in document order.
 
     Only ``text/plain`` and ``text/html`` parts with data are read.  By default
-    only top-level parts are seen; ``nested=True`` descends through every level.
+    only top-level parts are seen; ``levels`` says how far to descend.
     When ``parts`` is NULL the message is single-part and its top-level body is
     read with no MIME check; an empty ``parts`` list means an empty body.
     """
     parts = payload["parts"]
-    if nested:
-        listed = _nested_parts(parts, 1)
+    if levels > 1:
+        listed = _nested_parts(parts, levels)
     else:
         # Only two fields of the top-level parts are referenced, so the scan
         # reads neither attachments' metadata nor the nested levels.
@@ -100,8 +100,8 @@ def message_facts(messages: DataFrame, nested: bool = False, keep_body: bool = F
     scan's partitions.  The quarantine test always reads the top-level parts,
     as the published records do; ``nested`` only widens where links are found.
     """
-    top = body_part_data(F.col("payload"), nested=False)
-    read = body_part_data(F.col("payload"), nested=nested) if nested else top
+    top = body_part_data(F.col("payload"))
+    read = body_part_data(F.col("payload"), part_levels(messages.schema)) if nested else top
     froms = from_values(F.col("payload"))
     body = decode_body(read)
     cols = [

@@ -4,7 +4,7 @@ Plan shape: the scan, inbox filter and per-row extraction run in one stage;
 repeated exports are collapsed with one shuffle on (source_mail, id) that
 carries only the small extracted values.  Links are exploded with their
 positions, short links are replaced by their resolved targets (a left join on
-the URL), each host is matched against the broadcast suffix rules, and the
+the URL), each distinct host is matched against the suffix rules once, and the
 lists are regrouped per message in body order.
 """
 
@@ -19,7 +19,7 @@ from ..functions.patterns import MAX_REDIRECT_HOPS
 from ..functions.senders import parse_sender
 from ..functions.urls import is_short_by_substring, link_host
 from ..schemas import FORMATTED_RENAMES, RECORD_COLUMNS
-from .links import resolved_targets, suffix_rule_keys, with_base_domain
+from .links import join_base_domains, resolved_targets, suffix_rule_keys
 from ..sources.workspace import materialize as write_stage
 from .messages import MESSAGE_KEYS, dedup_messages, filter_inbox, message_facts, split_rejected
 
@@ -95,7 +95,7 @@ def resolve_links(
     ).select(*keys, *others, "pos", F.coalesce("final_url", "url").alias("url"))
     joined = joined.withColumn("host", link_host(F.col("url"), options.schemeless))
     if options.base_domains:
-        joined = with_base_domain(joined, keys + ["pos"], "host", lookups.rule_keys)
+        joined = join_base_domains(joined, "host", lookups.rule_keys)
         item = F.struct("pos", "url", "host", "base_domain")
     else:
         item = F.struct("pos", "url", "host")

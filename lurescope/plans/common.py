@@ -21,14 +21,14 @@ HOSTS_ONLY = ExtractOptions(base_domains=False)
 def mail_records(spark: SparkSession, root: str, options: ExtractOptions = HOSTS_ONLY, keep=()) -> DataFrame:
     """Records of every usable inbox message of the export in ``root``."""
     t = tables(spark, root)
-    records, _ = build_records(t.messages, t.redirects, t.suffix_rules, options, keep)
+    records, _ = build_records(t.messages, t.redirects, t.suffix_rules, options, keep, materialize=options.base_domains)
     return records
 
 
 def linked_messages(spark: SparkSession, root: str, options: ExtractOptions = HOSTS_ONLY) -> DataFrame:
     """One row per usable inbox message with its resolved link lists (no sender explode)."""
     t = tables(spark, root)
-    good, _ = usable_messages(t.messages, options)
+    good, _ = usable_messages(t.messages, options, materialize=options.base_domains)
     return resolve_links(good, t.redirects, t.suffix_rules, options)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.patterns import IPV4
 from ..functions.urls import url_host
-from ..operators.links import suffix_rule_keys, with_base_domain
+from ..operators.links import join_base_domains, suffix_rule_keys, with_base_domain
 from ..operators.records import DEFAULT
 from .common import linked_messages, mail_records, received_messages, sender_records, tables
 
@@ -160,7 +160,7 @@ def sender_link_mismatch(spark: SparkSession, root: str) -> DataFrame:
     )
     rows = recs.select("source_mail", "id", "from_pos", "domain_name", "list_base_domains", F.lower("domain_name").alias("_h"))
     rules = suffix_rule_keys(t.suffix_rules)
-    based = with_base_domain(rows, ["source_mail", "id", "from_pos"], "_h", rules, out="sender_base")
+    based = join_base_domains(rows, "_h", rules, out="sender_base")
     return based.where(~F.array_contains("list_base_domains", F.col("sender_base"))).select(
         "source_mail", "id", "domain_name", "sender_base", F.size("list_base_domains").cast("bigint").alias("n_link_bases")
     )

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Depth of payload.parts nesting in a message export: four levels of parts,
-# the innermost without a ``parts`` field.
-PART_DEPTH = 4
-
 BODY = T.StructType(
     [
         T.StructField("attachmentId", T.StringType()),
@@ -19,38 +15,50 @@ BODY = T.StructType(
 HEADER = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
 
 
-def _part(level: int) -> T.StructType:
+def _part(levels: int) -> T.StructType:
     fields = [
         T.StructField("partId", T.StringType()),
         T.StructField("mimeType", T.StringType()),
         T.StructField("filename", T.StringType()),
         T.StructField("body", BODY),
     ]
-    if level < PART_DEPTH:
-        fields.append(T.StructField("parts", T.ArrayType(_part(level + 1))))
+    if levels > 1:
+        fields.append(T.StructField("parts", T.ArrayType(_part(levels - 1))))
     return T.StructType(fields)
 
 
-PAYLOAD = T.StructType(
-    [
-        T.StructField("mimeType", T.StringType()),
-        T.StructField("headers", T.ArrayType(HEADER)),
-        T.StructField("body", BODY),
-        T.StructField("parts", T.ArrayType(_part(1))),
-    ]
-)
-
-MESSAGE = T.StructType(
-    [
-        T.StructField("source_mail", T.StringType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("threadId", T.StringType()),
-        T.StructField("labelIds", T.ArrayType(T.StringType())),
-        T.StructField("internalDate", T.StringType()),
-        T.StructField("sizeEstimate", T.LongType()),
-        T.StructField("payload", PAYLOAD),
-    ]
-)
+def message_schema(part_levels: int) -> T.StructType:
+    """An exported message whose parts lie up to ``part_levels`` deep; the innermost have no ``parts`` field."""
+    payload = T.StructType(
+        [
+            T.StructField("mimeType", T.StringType()),
+            T.StructField("headers", T.ArrayType(HEADER)),
+            T.StructField("body", BODY),
+            T.StructField("parts", T.ArrayType(_part(part_levels))),
+        ]
+    )
+    return T.StructType(
+        [
+            T.StructField("source_mail", T.StringType()),
+            T.StructField("id", T.StringType()),
+            T.StructField("threadId", T.StringType()),
+            T.StructField("labelIds", T.ArrayType(T.StringType())),
+            T.StructField("internalDate", T.StringType()),
+            T.StructField("sizeEstimate", T.LongType()),
+            T.StructField("payload", payload),
+        ]
+    )
+
+
+def part_levels(messages: T.StructType) -> int:
+    """How deep the parts of messages with this schema lie."""
+    found, inner = 0, messages["payload"].dataType
+    while "parts" in inner.fieldNames():
+        found, inner = found + 1, inner["parts"].dataType.elementType
+    return found
+
+
+MESSAGE = message_schema(4)
 
 _S = T.StringType()
 _L = T.ArrayType(T.StringType())

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..schemas import TABLE_SCHEMAS
+from ..schemas import MESSAGE, TABLE_SCHEMAS, message_schema, part_levels
 
 
 def table_path(root: str, name: str) -> str:
@@ -14,9 +17,33 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def table_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The declared schema of a table; that of messages as deep as the parts stored at ``path``."""
+    declared = TABLE_SCHEMAS[name]
+    if declared is not MESSAGE:
+        return declared
+    try:
+        return message_schema(part_levels(spark.read.parquet(path).schema))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared  # no files yet
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    return spark.read.schema(table_schema(spark, path, name)).parquet(path)
+
+
+def read_mail(spark: SparkSession, root: str, *names: str) -> DataFrame:
+    """Several message exports as one table, as deep as the deepest."""
+    paths = [table_path(root, name) for name in names]
+    schema = max((table_schema(spark, path, name) for path, name in zip(paths, names)), key=part_levels)
+    mail = spark.read.schema(schema).parquet(paths[0])
+    for path in paths[1:]:
+        mail = mail.unionByName(spark.read.schema(schema).parquet(path))
+    return mail
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,7 +57,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     path = table_path(root, name)
     if os.path.isfile(path):
         path = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(table_schema(spark, path, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -51,8 +78,6 @@ class Tables:
 
 def union_mailboxes(exports: dict[str, DataFrame]) -> DataFrame:
     """One message table from per-mailbox exports, each row tagged with its mailbox."""
-    from pyspark.sql import functions as F
-
     frames = [df.withColumn("source_mail", F.lit(box)) for box, df in exports.items()]
     out = frames[0]
     for df in frames[1:]:
@@ -60,10 +85,23 @@ def union_mailboxes(exports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def read_mailbox_exports(spark: SparkSession, folder: str, mailboxes: DataFrame) -> DataFrame:
+    """Messages of the enabled ``mailboxes`` from one export per mailbox, ``<folder>/source_mail=<address>``.
+
+    The folder name alone says whose mail it is; characters that a path can't
+    hold are escaped as Spark writes them, and an empty address has Spark's name
+    for no value.  Only exports of enabled mailboxes are read, and a mailbox
+    without an export gives no rows.
+    """
+    mail = spark.read.schema(table_schema(spark, folder, "messages")).parquet(folder)
+    enabled = mailboxes.where("enabled").select("source_mail").distinct()
+    unnamed = mail.where("source_mail IS NULL").withColumn("source_mail", F.lit(""))
+    # Joins on the folder's own value, so that Spark skips the other folders.
+    return mail.join(enabled, "source_mail", "left_semi").unionByName(unnamed.join(enabled, "source_mail", "left_semi"))
+
+
 def landing_from_topic(topic_rows: DataFrame) -> DataFrame:
     """Landing rows from Kafka source rows (value, offset, partition, timestamp)."""
-    from pyspark.sql import functions as F
-
     return topic_rows.select(
         F.col("value").cast("string").alias("record_content"),
         F.col("offset").cast("bigint").alias("offset"),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,20 @@ def all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep what they remember in RocksDB, as keys of all mail don't fit in memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_micro_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -53,12 +68,12 @@ def run_micro_batches(
     committed batch and a batch cut short is run again with the same id.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode(output_mode)
+    with state_on_disk(stream.sparkSession):
+        query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     if every:
-        query = writer.trigger(processingTime=every).start()
         query.processAllAvailable()
         query.stop()
     else:
-        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -17,7 +17,9 @@ from lurescope.functions.urls import extract_urls, url_host
 from lurescope.operators.links import resolve_redirect_chains, resolve_urls, suffix_rule_keys, with_base_domain
 from lurescope.operators.records import ExtractOptions, build_records
 from lurescope.operators.threats import load_indicators, match_candidates
-from lurescope.schemas import FEED, MESSAGE, REDIRECTS, SUFFIX_RULES
+from lurescope.plans.records import collect_mailbox_exports, extract_links_nested
+from lurescope.schemas import FEED, MAILBOXES, MESSAGE, REDIRECTS, SUFFIX_RULES, message_schema
+from lurescope.sources.tables import read_mail
 
 
 def b64(text: str) -> str:
@@ -145,6 +147,32 @@ def test_records_quarantine_and_parts(spark):
     assert [r.list_urls for r in nested.collect() if r.id == "9"] == [["https://deep.test/"]]
 
 
+def test_links_are_found_however_deep_a_part_lies(spark, tmp_path):
+    inner = part("text/html", b64("https://deepest.test/"))
+    for _ in range(5):
+        inner = part("multipart/mixed", None, [inner])
+    spark.createDataFrame([message("1", ["A <a@b.test>"], parts=[inner])], message_schema(6)).write.parquet(f"{tmp_path}/messages.parquet")
+    spark.createDataFrame([message("2", ["A <a@b.test>"], b64("x"))], MESSAGE).write.parquet(f"{tmp_path}/recent_messages.parquet")
+    assert {r.id: r.list_urls for r in extract_links_nested(spark, str(tmp_path)).collect()} == {"1": ["https://deepest.test/"]}
+    assert read_mail(spark, str(tmp_path), "recent_messages", "messages").count() == 2
+
+
+# Made-up addresses that a folder name can hardly hold.
+ADDRESSES = ["", "A@corp.test", "a@corp.test", "007", "a b/c%2F=d", " 2026-01-01 ", "почта@corp.test", "q?{x}[y]*:'\"\\\\"]
+
+
+def test_exports_of_enabled_mailboxes_are_collected_by_their_place(spark, tmp_path):
+    root, exports = str(tmp_path / "tables"), str(tmp_path / "exports")
+    mail = [message(str(i), ["A <a@b.test>"], b64(f"https://h{i}.test/"), box=box) for i, box in enumerate([*ADDRESSES, "off@corp.test"])]
+    spark.createDataFrame(mail, MESSAGE).write.partitionBy("source_mail").parquet(exports)
+    boxes = [(box, "x", True, None, None) for box in [*ADDRESSES, "without.export@corp.test"]] + [("off@corp.test", "x", False, None, None)]
+    spark.createDataFrame(boxes, MAILBOXES).write.parquet(f"{root}/mailboxes.parquet")
+    spark.createDataFrame([], REDIRECTS).write.parquet(f"{root}/redirects.parquet")
+    spark.createDataFrame(RULES, SUFFIX_RULES).write.parquet(f"{root}/suffix_rules.parquet")
+    found = {r.source_mail: r.list_base_domains for r in collect_mailbox_exports(spark, root, exports).collect()}
+    assert found == {box: [f"h{i}"] for i, box in enumerate(ADDRESSES)}
+
+
 def test_short_links_resolved_in_place(spark):
     body = "a https://bit.ly/one b https://bit.ly/two c https://bit.ly/dead d https://shop.t.com/x"
     msgs = [message("1", ["A <a@b.test>"], b64(body))]
