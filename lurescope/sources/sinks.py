@@ -54,3 +54,8 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
         if not is_missing_path(error):
             raise
         return spark.createDataFrame([], schema)
+
+
+def has_path(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
