@@ -179,5 +179,6 @@ TABLE_SCHEMAS = {
     "redirects": REDIRECTS,
     "suffix_rules": SUFFIX_RULES,
     "feed": FEED,
+    "recent_feed": FEED,
     "mailboxes": MAILBOXES,
 }
