@@ -1,18 +1,19 @@
 """Near-duplicate groups by SimHash fingerprints.
 
-Fingerprints within the allowed bit distance are found in three steps, each
-linear in the number of distinct fingerprints, however large a group of near
-copies is:
+Fingerprints within the allowed bit distance are found by a range join:
 
 1. Embed: a fingerprint becomes a point, the bit counts of its segments.  The
    Manhattan distance of two points never exceeds the bit distance of their
    fingerprints.
 2. Grid: segments form blocks, and a cell fixes the counts of some blocks.  Two
-   points within the distance differ in few blocks, so they share a cell;
-   fingerprints alone in all their cells have no neighbour.
-3. Verify: two fingerprints are at most 2r bits apart exactly if some value lies
-   within r bits of both.  Those that share a cell are grouped by such values,
-   which links exactly the right ones without listing pairs.
+   points within the distance differ in few blocks, so they share a cell.
+3. Join: the points of a cell meet, and pairs within the Manhattan distance are
+   verified by their bit distance.
+
+A large group of near copies crowds its cells, where pairs would grow with the
+square of the group.  Two fingerprints are at most 2r bits apart exactly if some
+value lies within r bits of both, so those in crowded cells are grouped by such
+values instead: the same links, in linear time.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from .texts import lower_words, over_documents
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+CROWDED = 32  # fingerprints of a cell up to which they meet in pairs
 _SEGMENT_BITS = 2
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 
@@ -61,11 +63,14 @@ def fingerprints(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     return over_documents(documents, [text, doc_id], f"`{doc_id}` {dict(documents.dtypes)[doc_id]}, simhash bigint", rows)
 
 
-def _cells(value: Column, max_bits: int) -> Column:
-    """The grid cells of a fingerprint: bit counts of its segments, for every choice of blocks."""
-    # Counts of two-bit segments, all at once: a half adder on the lower and upper bits.
+def _point(value: Column) -> Column:
+    """Bit counts of two-bit segments, each written as as many ones, so that differing bits add up to the Manhattan distance."""
     lower, upper = (v.bitwiseAND(F.lit(0x5555555555555555)) for v in (value, F.shiftrightunsigned(value, 1)))
-    counts = lower.bitwiseXOR(upper).bitwiseOR(F.shiftleft(lower.bitwiseAND(upper), 1))
+    return lower.bitwiseOR(upper).bitwiseOR(F.shiftleft(lower.bitwiseAND(upper), 1))
+
+
+def _cells(point: Column, max_bits: int) -> Column:
+    """The grid cells of a point: its counts in every choice of blocks that two near points can share."""
     segments = 64 // _SEGMENT_BITS
     blocks = 2 * max_bits + 1
     edges = [64 - _SEGMENT_BITS * (segments * i // blocks) for i in range(blocks + 1)]
@@ -74,10 +79,14 @@ def _cells(value: Column, max_bits: int) -> Column:
     for number, chosen in enumerate(combinations(masks, blocks - max_bits)):
         mask = sum(chosen)
         mask = mask - (1 << 64) if mask >> 63 else mask
-        cells.append(F.struct(F.lit(number).alias("choice"), counts.bitwiseAND(F.lit(mask)).alias("counts")))
+        cells.append(F.struct(F.lit(number).alias("choice"), point.bitwiseAND(F.lit(mask)).alias("counts")))
     return F.array(*cells)
 
 
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
 def link_fingerprints(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``src, dst``: edges whose components join exactly the fingerprints linked at ``max_bits`` or fewer.
 
@@ -87,13 +96,22 @@ def link_fingerprints(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError("max_bits must be 0 or 2")
     if not max_bits:
         return values.select(F.col("simhash").alias("src"), F.col("simhash").alias("dst")).limit(0)
-    cells = values.select("simhash", F.explode(_cells(F.col("simhash"), max_bits)).alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("simhash").alias("least"), F.max("simhash").alias("most")).where("least != most")
-    crowded = cells.join(shared, "cell", "left_semi").select("simhash").distinct()
+    points = values.select("simhash", _point(F.col("simhash")).alias("point"))
+    cells = points.select("simhash", "point", F.explode(_cells(F.col("point"), max_bits)).alias("cell"))
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cells.join(sizes, "cell")
+
+    few = shared.where(F.col("n") <= CROWDED).groupBy("cell").agg(F.collect_list(F.struct("simhash", "point")).alias("held"))
+    met = few.select("held", F.explode("held").alias("a")).select("a", F.explode("held").alias("b")).where("a.simhash < b.simhash")
+    met = met.where(_distance("a.point", "b.point") <= max_bits).where(_distance("a.simhash", "b.simhash") <= max_bits)
+    pairs = met.select(F.col("a.simhash").alias("src"), F.col("b.simhash").alias("dst"))
+
+    crowded = shared.where(F.col("n") > CROWDED).select("simhash").distinct()
     flips = [0, *(1 << i for i in range(63)), -(1 << 63)]
     near = crowded.select("simhash", F.explode(F.array(*[F.col("simhash").bitwiseXOR(F.lit(f)) for f in flips])).alias("between"))
     hubs = near.groupBy("between").agg(F.min("simhash").alias("least"), F.max("simhash").alias("most")).where("least != most")
-    return star_edges(near.join(hubs, "between", "left_semi"), ["between"], "simhash").where("src != dst").distinct()
+    grouped = star_edges(near.join(hubs, "between", "left_semi"), ["between"], "simhash").where("src != dst")
+    return pairs.unionByName(grouped).distinct()
 
 
 def near_duplicate_groups(

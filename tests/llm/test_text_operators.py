@@ -211,6 +211,30 @@ def test_fingerprints_three_bits_apart_do_not_link(spark):
     assert edges == {frozenset((0, 3))}
 
 
+def test_fingerprints_link_alike_in_sparse_and_crowded_cells(spark):
+    rng = random.Random(12)
+    signed = {v - (1 << 64) if v >> 63 else v for size in (1, 2, 5, 400) for _ in range(3) for centre in [rng.getrandbits(64)]
+              for v in (centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for _ in range(size))}
+    near = {v: {w for w in signed if ((v ^ w) & (1 << 64) - 1).bit_count() <= 2} for v in signed}
+    links = defaultdict(set)
+    for a, b in link_fingerprints(spark.createDataFrame([(v,) for v in signed], "simhash long")).collect():
+        links[a].add(b)
+        links[b].add(a)
+
+    def groups(neighbours):
+        found, left = set(), set(signed)
+        while left:
+            group, new = set(), {min(left)}
+            while new:
+                group |= new
+                new = set().union(*(neighbours[v] for v in new)) - group
+            left -= group
+            found.add(frozenset(group))
+        return found
+
+    assert groups(links) == groups(near)
+
+
 def test_toxicity_is_learnt_from_documents_and_located_in_sentences(spark):
     rng = random.Random(8)
     rows, labels = [], []
