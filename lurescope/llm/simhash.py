@@ -14,6 +14,9 @@ A large group of near copies crowds its cells, where pairs would grow with the
 square of the group.  Two fingerprints are at most 2r bits apart exactly if some
 value lies within r bits of both, so those in crowded cells are grouped by such
 values instead: the same links, in linear time.
+
+All joins are merge joins: each side grows with the number of fingerprints, and
+a broadcast side would pass through the driver.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graphs import connected_components, star_edges
-from ..sources.workspace import Scratch
+from ..operators.graphs import connected_components
+from ..sources.workspace import Scratch, materialize
 from .texts import lower_words, over_documents
 
 SHINGLE_WORDS = 3
@@ -99,19 +102,19 @@ def link_fingerprints(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     points = values.select("simhash", _point(F.col("simhash")).alias("point"))
     cells = points.select("simhash", "point", F.explode(_cells(F.col("point"), max_bits)).alias("cell"))
     sizes = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cells.join(sizes, "cell")
+    shared = cells.join(sizes.hint("merge"), "cell")
 
     few = shared.where(F.col("n") <= CROWDED).groupBy("cell").agg(F.collect_list(F.struct("simhash", "point")).alias("held"))
     met = few.select("held", F.explode("held").alias("a")).select("a", F.explode("held").alias("b")).where("a.simhash < b.simhash")
     met = met.where(_distance("a.point", "b.point") <= max_bits).where(_distance("a.simhash", "b.simhash") <= max_bits)
     pairs = met.select(F.col("a.simhash").alias("src"), F.col("b.simhash").alias("dst"))
 
-    crowded = shared.where(F.col("n") > CROWDED).select("simhash").distinct()
+    crowded = materialize(shared.where(F.col("n") > CROWDED).select("simhash").distinct(), "crowded")
     flips = [0, *(1 << i for i in range(63)), -(1 << 63)]
     near = crowded.select("simhash", F.explode(F.array(*[F.col("simhash").bitwiseXOR(F.lit(f)) for f in flips])).alias("between"))
     hubs = near.groupBy("between").agg(F.min("simhash").alias("least"), F.max("simhash").alias("most")).where("least != most")
-    grouped = star_edges(near.join(hubs, "between", "left_semi"), ["between"], "simhash").where("src != dst")
-    return pairs.unionByName(grouped).distinct()
+    grouped = near.join(hubs.hint("merge"), "between").select(F.col("simhash").alias("src"), F.col("least").alias("dst"))
+    return pairs.unionByName(grouped.where("src != dst")).distinct()
 
 
 def near_duplicate_groups(
@@ -126,7 +129,7 @@ def near_duplicate_groups(
     marked = scratch.keep(fingerprints(documents, doc_id, text, shingle_words))
     values = scratch.keep(marked.groupBy("simhash").agg(F.min(doc_id).alias("first_id")))
     groups = connected_components(values.select(F.col("simhash").alias("node")), link_fingerprints(values, max_bits))
-    members = values.join(groups, values["simhash"] == groups["node"]).select("simhash", "component", "first_id")
+    members = values.join(groups.hint("merge"), values["simhash"] == groups["node"]).select("simhash", "component", "first_id")
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_value = members.join(least, "component").select("simhash", "component_id")
-    return marked.join(by_value, "simhash").select(doc_id, "simhash", "component_id")
+    by_value = members.join(least.hint("merge"), "component").select("simhash", "component_id")
+    return marked.join(by_value.hint("merge"), "simhash").select(doc_id, "simhash", "component_id")

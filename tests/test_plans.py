@@ -51,3 +51,10 @@ def test_reports_without_hosts_read_messages_alone(spark, query):
 
 def test_host_reports_leave_out_suffix_rules(spark):
     assert "suffix_rules" not in _plan(reports.top_link_hosts(spark, data_dir("sf0.001")))
+
+
+def test_near_duplicate_groups_broadcast_nothing(spark):
+    from lurescope.llm.simhash import near_duplicate_groups
+
+    docs = spark.createDataFrame([(i, f"some words of text {i // 2}") for i in range(8)], "doc_id long, text string")
+    assert "BroadcastHashJoin" not in _plan(near_duplicate_groups(docs))
