@@ -62,7 +62,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     key = F.struct(F.col("row.doc_id").isNull().alias("missing"), F.col("row.doc_id").alias("doc_id"), "place")
     groups = near_duplicate_groups(rows.select(key.alias("key"), F.col("row.text").alias("text")), "key")
     extra = groups.where("key.place != component_id.place").select("key.place")
-    return rows.join(Scratch(spark, "copies").keep(extra), "place", "left_anti").select("row.*")
+    # Places compress to small files but not in memory, so they must not pass through the driver.
+    return rows.join(Scratch(spark, "copies").keep(extra).hint("merge"), "place", "left_anti").select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

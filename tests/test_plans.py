@@ -58,3 +58,12 @@ def test_near_duplicate_groups_broadcast_nothing(spark):
 
     docs = spark.createDataFrame([(i, f"some words of text {i // 2}") for i in range(8)], "doc_id long, text string")
     assert "BroadcastHashJoin" not in _plan(near_duplicate_groups(docs))
+
+
+def test_copies_are_dropped_without_a_broadcast(spark):
+    from corpus_pipeline import drop_near_duplicates
+
+    docs = spark.createDataFrame([(i, f"some words of text {i // 2}") for i in range(8)], "doc_id long, text string")
+    left = drop_near_duplicates(spark, docs, "")
+    assert "BroadcastHashJoin" not in _plan(left)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2, 4, 6]
