@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,15 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's place among them; only the few distinct ones are sorted."""
+    places, found = pd.factorize(values)
+    order = np.argsort(found)
+    rank = np.empty(len(found), np.int64)
+    rank[order] = np.arange(len(found))
+    return found[order], rank[places]
+
+
 def _character_pairs(words: list[bytes]):
     """Each character of each word, and the space after it, with the hash of the three before it.
 
@@ -55,8 +65,9 @@ def _character_pairs(words: list[bytes]):
     begins = np.cumsum(lengths) - lengths
     at = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * _CONTEXT, lengths)
     contexts = points[at - 3] << np.uint64(42) | points[at - 2] << np.uint64(21) | points[at - 1]
-    hashes, places = np.unique(np.concatenate([_mixed(contexts), _mixed(points[at])]), return_inverse=True)
-    return hashes, places[: len(at)], places[len(at) :], begins, lengths
+    (contexts, context_places), (symbols, symbol_places) = _distinct(contexts), _distinct(points[at])
+    hashes, places = np.unique(np.concatenate([_mixed(contexts), _mixed(symbols)]), return_inverse=True)
+    return hashes, places[: len(contexts)][context_places], places[len(contexts) :][symbol_places], begins, lengths
 
 
 def fit_character_model(documents: DataFrame, text: str = "text", shards: int | None = None) -> PairModel:
@@ -69,7 +80,10 @@ def fit_character_model(documents: DataFrame, text: str = "text", shards: int |
     def blocks(counts: Counter):
         hashes, contexts, symbols, _, lengths = _character_pairs(list(counts))
         times = np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), lengths)
-        return pair_blocks(hashes, contexts, symbols, times, shards)
+        pairs, places = _distinct(contexts << 32 | symbols)
+        # Sums of whole numbers, exact below 2**53.
+        totals = np.bincount(places, times, len(pairs)).astype(np.int64)
+        return pair_blocks(hashes, pairs >> 32, pairs & 0xFFFFFFFF, totals, shards)
 
     def count(rows):
         counts = Counter()
@@ -84,14 +98,19 @@ def fit_character_model(documents: DataFrame, text: str = "text", shards: int |
     return build_pair_model(over_documents(documents, [text], BLOCK, count, rows_per_batch=64), shards, "character_model")
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a three-word window that the text holds twice or more."""
-    windows = list(zip(words, words[1:], words[2:]))
-    if len(set(windows)) == len(windows):
+def _repeated_words(words: np.ndarray) -> int:
+    """How many words, given as 32-bit numbers, lie in a three-word window that the text holds twice or more."""
+    if len(words) < 4:
+        return 0
+    words = words.astype(np.int64)
+    pairs = words[:-1] << 32 | words[1:]
+    ordered = np.sort(pairs)
+    if (ordered[1:] != ordered[:-1]).all():
         return 0
-    times = Counter(windows)
-    covered = np.zeros(len(words) + 1, bool)
-    again = np.fromiter((times[w] > 1 for w in windows), bool, len(windows))
+    _, pairs = np.unique(pairs, return_inverse=True)
+    _, windows, times = np.unique(pairs[:-1] << 32 | words[2:], return_inverse=True, return_counts=True)
+    again = times[windows] > 1
+    covered = np.zeros(len(words), bool)
     for shift in range(3):
         covered[shift : shift + len(again)] |= again
     return int(covered.sum())
@@ -115,7 +134,7 @@ def measure_texts(
 
     def scored(numbers: Numbering, held: list):
         hashes, contexts, characters, begins, _ = _character_pairs(list(numbers))
-        pairs, inverse = np.unique(contexts << 32 | characters, return_inverse=True)
+        pairs, inverse = _distinct(contexts << 32 | characters)
         logs = model.log10_pairs(hashes, model.context_stats(hashes), pairs >> 32, pairs & 0xFFFFFFFF)[inverse]
         by_word = np.add.reduceat(logs, begins)
         for row, own, chars in held:
@@ -129,7 +148,7 @@ def measure_texts(
             own = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
             chars = len(value) - sum(map(value.count, SPACES))
             n_symbols = len(symbols.findall(value))
-            row = (key, language, len(words), chars, n_symbols, _duplicate_lines(value), _repeated_words(words))
+            row = (key, language, len(words), chars, n_symbols, _duplicate_lines(value), _repeated_words(own))
             held.append((row, own, chars))
             size += len(words)
             if size > SCORE_AT_ONCE:

@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from lurescope.llm import balancing, graded_quality, histogram_sort, language_model, perplexity_rules, personal_data, toxicity
@@ -292,3 +293,16 @@ def test_encoding_equals_the_library():
         encoded = own.encode(text)
         assert [int.from_bytes(encoded[i : i + 4], "little") for i in range(0, len(encoded), 4)] == ids, text
         assert own.decode(encoded) == own.model.decode(ids)
+
+
+def test_repeated_words_and_characters_are_counted_from_numbers():
+    from lurescope.llm.perplexity_rules import _distinct, _repeated_words
+
+    rng = np.random.default_rng(3)
+    for size in [*range(8), 60, 300]:
+        words = rng.integers(0, 4 if size < 9 else 12, size).astype(np.int32)
+        windows = list(zip(words, words[1:], words[2:]))
+        covered = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        assert _repeated_words(words) == len(covered)
+        values, places = _distinct(words.astype(np.uint64) << np.uint64(60))
+        assert (values[places] == words.astype(np.uint64) << np.uint64(60)).all() and (np.diff(values) > 0).all()
